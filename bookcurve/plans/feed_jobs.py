@@ -22,16 +22,18 @@ UPSERT_CUTOFF = "2024-06-01 00:00:00"
 def ingest_feed(spark: SparkSession, feed_df: DataFrame, table_dir: str) -> DataFrame:
     """Validate the feed, quarantine invalid rows, write the current snapshot table.
 
-    Both outputs are new versions in the table store, partitioned by journey
-    date so later jobs prune by date; a rerun after a stop writes a fresh
+    Both outputs are new versions in the table store, the snapshots
+    partitioned by journey month so later jobs prune by date; a rerun after a stop writes a fresh
     version and never duplicates rows. Returns the written snapshot table.
     """
     valid, quarantined = feed.validate(feed_df)
     table_store.commit_version(quarantined, f"{table_dir}/quarantine")
-    # rebalance by journey date: one file per date where small, skewed dates
-    # split by AQE, instead of every task writing a file for every date
-    snaps = feed.snapshot_table(valid).hint("rebalance", "doj")
-    path = table_store.commit_version(snaps, f"{table_dir}/snapshots", partition_by=["doj"])
+    # partitioned by journey month, so date-range readers prune whole folders;
+    # rebalance lets AQE split large months and merge small ones into few files
+    snaps = (feed.snapshot_table(valid)
+             .withColumn("doj_month", F.date_format("doj", "yyyy-MM"))
+             .hint("rebalance", "doj_month"))
+    path = table_store.commit_version(snaps, f"{table_dir}/snapshots", partition_by=["doj_month"])
     log.info("snapshot table written to %s", path)
     cols = ["doj", "doi", "srcid", "destid", "route", "srcid_region", "destid_region", "srcid_tier",
             "destid_tier", "cumsum_seatcount", "cumsum_searchcount", "dbd", "loaded_at"]
@@ -100,10 +102,11 @@ def upsert_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 UPSERT_SNAPSHOT_CORRECTIONS_SQL = """
-SELECT srcid, destid, doj, doi, arg_max(cumsum_seatcount, loaded_at) AS cumsum_seatcount,
-  arg_max(cumsum_searchcount, loaded_at) AS cumsum_searchcount, max(loaded_at) AS loaded_at,
-  count(DISTINCT loaded_at) AS versions
-FROM transactions GROUP BY srcid, destid, doj, doi
+SELECT srcid, destid, doj, doi, v.s AS cumsum_seatcount, v.q AS cumsum_searchcount, loaded_at, versions
+FROM (
+  SELECT srcid, destid, doj, doi, arg_max({'s': cumsum_seatcount, 'q': cumsum_searchcount}, loaded_at) AS v,
+    max(loaded_at) AS loaded_at, count(DISTINCT loaded_at) AS versions
+  FROM transactions GROUP BY srcid, destid, doj, doi)
 """
 
 
