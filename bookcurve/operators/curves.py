@@ -55,39 +55,34 @@ def route_window() -> Window:
 def with_differences(df: DataFrame) -> DataFrame:
     """First differences and second differences along the curve."""
     w = curve_window()
-    out = df
+    cols = {}
     for counter, name in ((SEATS, "seatcount"), (SEARCHES, "searchcount")):
         x = F.col(counter)
         prev1 = F.lag(x, 1).over(w)
         prev2 = F.lag(x, 2).over(w)
-        out = out.withColumn(f"{name}_diff", x - prev1)
-        out = out.withColumn(f"{name}_acceleration", x - F.lit(2.0) * prev1 + prev2)
-    return out
+        cols[f"{name}_diff"] = x - prev1
+        cols[f"{name}_acceleration"] = x - F.lit(2.0) * prev1 + prev2
+    return df.withColumns(cols)
 
 
 def with_growth_rates(df: DataFrame) -> DataFrame:
     """(x - previous) / previous along the curve, IEEE division."""
     w = curve_window()
-    out = df
+    cols = {}
     for counter, name in ((SEATS, "seatcount"), (SEARCHES, "searchcount")):
         prev = F.lag(F.col(counter), 1).over(w)
-        out = out.withColumn(f"{name}_growth_rate", ieee_div(F.col(counter) - prev, prev))
-    return out
+        cols[f"{name}_growth_rate"] = ieee_div(F.col(counter) - prev, prev)
+    return df.withColumns(cols)
 
 
 def with_lags_ratios(df: DataFrame) -> DataFrame:
     """Earlier counter values along the curve and previous / (current + 1)."""
     w = curve_window()
-    out = df
-    for k in (1, 2, 3):
-        out = out.withColumn(f"seatcount_lag{k}", F.lag(F.col(SEATS), k).over(w))
-    for k in (1, 2):
-        out = out.withColumn(f"searchcount_lag{k}", F.lag(F.col(SEARCHES), k).over(w))
-    out = out.withColumn("seatcount_ratio_prev",
-                         ieee_div(F.lag(F.col(SEATS), 1).over(w), F.col(SEATS) + 1))
-    out = out.withColumn("searchcount_ratio_prev",
-                         ieee_div(F.lag(F.col(SEARCHES), 1).over(w), F.col(SEARCHES) + 1))
-    return out
+    cols = {f"seatcount_lag{k}": F.lag(F.col(SEATS), k).over(w) for k in (1, 2, 3)}
+    cols.update({f"searchcount_lag{k}": F.lag(F.col(SEARCHES), k).over(w) for k in (1, 2)})
+    cols["seatcount_ratio_prev"] = ieee_div(F.lag(F.col(SEATS), 1).over(w), F.col(SEATS) + 1)
+    cols["searchcount_ratio_prev"] = ieee_div(F.lag(F.col(SEARCHES), 1).over(w), F.col(SEARCHES) + 1)
+    return df.withColumns(cols)
 
 
 def with_cumulative_means(df: DataFrame) -> DataFrame:
@@ -98,37 +93,33 @@ def with_cumulative_means(df: DataFrame) -> DataFrame:
     """
     running = curve_window().rowsBetween(Window.unboundedPreceding, 0)
     sd, qd = F.col("seatcount_diff"), F.col("searchcount_diff")
-    return (df
-            .withColumn("searchcount_diff_cummean",
-                        F.when(qd.isNotNull(),
-                               ieee_div(F.sum(qd).over(running), F.count(sd).over(running) + 1)))
-            .withColumn("seatcount_diff_cummean",
-                        F.when(sd.isNotNull(),
-                               ieee_div(F.sum(sd).over(running), F.count(qd).over(running) + 1))))
+    return df.withColumns({
+        "searchcount_diff_cummean": F.when(
+            qd.isNotNull(), ieee_div(F.sum(qd).over(running), F.count(sd).over(running) + 1)),
+        "seatcount_diff_cummean": F.when(
+            sd.isNotNull(), ieee_div(F.sum(sd).over(running), F.count(qd).over(running) + 1)),
+    })
 
 
 def with_conversion_intensity(df: DataFrame) -> DataFrame:
     s, q, dbd = F.col(SEATS), F.col(SEARCHES), F.col("dbd")
-    return (df
-            .withColumn("booking_conversion_rate", ieee_div(s, q + 1))
-            .withColumn("booking_intensity_per_day", ieee_div(s, dbd + 1))
-            .withColumn("search_intensity_per_day", ieee_div(q, dbd + 1)))
+    return df.withColumns({
+        "booking_conversion_rate": ieee_div(s, q + 1),
+        "booking_intensity_per_day": ieee_div(s, dbd + 1),
+        "search_intensity_per_day": ieee_div(q, dbd + 1),
+    })
 
 
 def with_change_ratios_and_scores(df: DataFrame) -> DataFrame:
     """Ratios of differences and momentum scores; needs differences, growth and conversion."""
-    return (df
-            .withColumn("search_seat_diff_ratio",
-                        ieee_div(F.col("searchcount_diff"), F.abs(F.col("seatcount_diff")) + 1))
-            .withColumn("booking_search_accel_ratio",
-                        ieee_div(F.col("seatcount_acceleration"),
-                                 F.abs(F.col("searchcount_acceleration")) + 1))
-            .withColumn("momentum_score",
-                        F.col("seatcount_acceleration") * F.col("booking_conversion_rate"))
-            .withColumn("efficiency_score",
-                        F.col("booking_intensity_per_day") * F.col("booking_conversion_rate"))
-            .withColumn("growth_synergy_score",
-                        F.col("seatcount_growth_rate") * F.col("searchcount_growth_rate")))
+    return df.withColumns({
+        "search_seat_diff_ratio": ieee_div(F.col("searchcount_diff"), F.abs(F.col("seatcount_diff")) + 1),
+        "booking_search_accel_ratio": ieee_div(F.col("seatcount_acceleration"),
+                                               F.abs(F.col("searchcount_acceleration")) + 1),
+        "momentum_score": F.col("seatcount_acceleration") * F.col("booking_conversion_rate"),
+        "efficiency_score": F.col("booking_intensity_per_day") * F.col("booking_conversion_rate"),
+        "growth_synergy_score": F.col("seatcount_growth_rate") * F.col("searchcount_growth_rate"),
+    })
 
 
 def with_curve_ranks(df: DataFrame) -> DataFrame:
@@ -180,20 +171,22 @@ def with_route_rolling(df: DataFrame) -> DataFrame:
     s, q = F.col(SEATS), F.col(SEARCHES)
     sorted5 = F.array_sort(F.collect_list(s).over(f5))
     full5 = F.count(s).over(f5) == 5
-    out = (df
-           .withColumn("seatcount_rolling_mean_3", _guarded(F.avg(s), s, f3, 3))
-           .withColumn("seatcount_rolling_std_3", _guarded(F.stddev_samp(s), s, f3, 3))
-           .withColumn("seatcount_rolling_max_3", _guarded(F.max(s), s, f3, 3))
-           .withColumn("seatcount_rolling_min_3", _guarded(F.min(s), s, f3, 3))
-           .withColumn("seatcount_rolling_median_5", F.when(full5, F.element_at(sorted5, 3)))
-           .withColumn("seatcount_rolling_q80_5", F.when(full5, F.element_at(sorted5, 4)))
-           .withColumn("searchcount_rolling_mean_3", _guarded(F.avg(q), q, f3, 3))
-           .withColumn("searchcount_rolling_std_3", _guarded(F.stddev_samp(q), q, f3, 3)))
-    return (out
-            .withColumn("seatcount_volatility_3",
-                        ieee_div(F.col("seatcount_rolling_std_3"), F.col("seatcount_rolling_mean_3") + 1))
-            .withColumn("searchcount_volatility_3",
-                        ieee_div(F.col("searchcount_rolling_std_3"), F.col("searchcount_rolling_mean_3") + 1)))
+    out = df.withColumns({
+        "seatcount_rolling_mean_3": _guarded(F.avg(s), s, f3, 3),
+        "seatcount_rolling_std_3": _guarded(F.stddev_samp(s), s, f3, 3),
+        "seatcount_rolling_max_3": _guarded(F.max(s), s, f3, 3),
+        "seatcount_rolling_min_3": _guarded(F.min(s), s, f3, 3),
+        "seatcount_rolling_median_5": F.when(full5, F.element_at(sorted5, 3)),
+        "seatcount_rolling_q80_5": F.when(full5, F.element_at(sorted5, 4)),
+        "searchcount_rolling_mean_3": _guarded(F.avg(q), q, f3, 3),
+        "searchcount_rolling_std_3": _guarded(F.stddev_samp(q), q, f3, 3),
+    })
+    return out.withColumns({
+        "seatcount_volatility_3": ieee_div(F.col("seatcount_rolling_std_3"),
+                                           F.col("seatcount_rolling_mean_3") + 1),
+        "searchcount_volatility_3": ieee_div(F.col("searchcount_rolling_std_3"),
+                                             F.col("searchcount_rolling_mean_3") + 1),
+    })
 
 
 def snapshot_metrics(h: DataFrame) -> DataFrame:
