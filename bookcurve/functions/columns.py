@@ -49,7 +49,8 @@ def sanitize_nonfinite(c: Column, cap: float = NONFINITE_CAP) -> Column:
 
 def round_clip(c: Column) -> Column:
     """Round half to even, floor at zero, as a whole number (null stays null)."""
-    return F.greatest(F.bround(c.cast("double"), 0), F.lit(0.0)).cast("long")
+    x = c.cast("double")
+    return F.when(x.isNotNull(), F.greatest(F.bround(x, 0), F.lit(0.0)).cast("long"))
 
 
 def route_text(srcid: Column | str = "srcid", destid: Column | str = "destid") -> Column:

@@ -176,7 +176,7 @@ WITH {CURRENT_SNAPSHOTS_CTE}, {LABELS_CTE}, {_HORIZON_LAST_CTE},
 r AS (SELECT srcid, destid, median(final_seatcount / last_seats) AS ratio
       FROM labels JOIN hl USING (srcid, destid, doj) WHERE last_seats > 0 GROUP BY ALL)
 SELECT route_key, last_seats AS horizon_seats, ratio,
-  greatest(round_even(ratio * last_seats, 0), 0)::BIGINT AS final_seatcount
+  CASE WHEN ratio * last_seats IS NOT NULL THEN greatest(round_even(ratio * last_seats, 0), 0)::BIGINT END AS final_seatcount
 FROM test LEFT JOIN hl USING (srcid, destid, doj) LEFT JOIN r USING (srcid, destid)
 """
 
