@@ -121,6 +121,9 @@ def test_order_statistics_match_sorted_lists(spark):
 def test_average_rank_matches_brute_force(spark):
     rows = [(1, 0.0), (1, 0.0), (1, 3.0), (1, None), (1, 3.0), (1, 3.0), (2, 5.0)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = sorted((r.g, r.v, r.rk) for r in with_average_rank(df, ["g"], "v", "rk").collect())
-    assert got == sorted([(1, 0.0, 1.5), (1, 0.0, 1.5), (1, 3.0, 4.0), (1, 3.0, 4.0), (1, 3.0, 4.0),
-                          (1, None, None), (2, 5.0, 1.0)], key=lambda t: (t[0], t[1] is not None, t[1] or 0))
+    got = [(r.g, r.v, r.rk) for r in with_average_rank(df, ["g"], "v", "rk").collect()]
+    ranks = {}
+    for g, v, rk in got:
+        ranks.setdefault((g, v), set()).add(rk)
+    assert ranks == {(1, 0.0): {1.5}, (1, 3.0): {4.0}, (1, None): {None}, (2, 5.0): {1.0}}
+    assert len(got) == len(rows)
