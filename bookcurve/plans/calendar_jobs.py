@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookcurve.functions.columns import cyclic_cos, cyclic_sin, date_part_columns
-from bookcurve.operators import calendar, dimensions
+from bookcurve.operators import journey_calendar as calendar, dimensions
 from bookcurve.operators.snapshots import current_snapshots
 from bookcurve.plans._sql import CURRENT_SNAPSHOTS_CTE
 from bookcurve.sources import tables

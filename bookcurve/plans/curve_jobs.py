@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bookcurve.functions.columns import ieee_div, sanitize_nonfinite
 from bookcurve.operators import curves, journeys
-from bookcurve.operators.calendar import journeys as journey_table
+from bookcurve.operators.journey_calendar import journeys as journey_table
 from bookcurve.operators.snapshots import horizon_snapshots as build_horizon
 from bookcurve.plans._sql import CURRENT_SNAPSHOTS_CTE, ieee
 from bookcurve.sources import tables

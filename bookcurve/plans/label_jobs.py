@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookcurve.functions.columns import ieee_div, is_finite, iso_weekday, round_clip
-from bookcurve.operators import calendar, evaluation, splits
+from bookcurve.operators import journey_calendar as calendar, evaluation, splits
 from bookcurve.operators.snapshots import current_snapshots, horizon
 from bookcurve.plans._sql import CURRENT_SNAPSHOTS_CTE, LABELS_CTE, ieee
 from bookcurve.sources import tables

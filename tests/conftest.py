@@ -9,6 +9,7 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 TABLES = ["transactions", "train", "test", "holidays", "importance", "backtest_predictions", "forecasts"]
@@ -24,7 +25,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (SparkSession.builder.master("local[4]")
+    builder = SparkSession.builder
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", scratch)
+    session = (builder.master("local[4]")
                .appName("bookcurve-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
@@ -34,8 +38,6 @@ def spark():
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from bookcurve.operators import calendar
+from bookcurve.operators import journey_calendar as calendar
 
 
 def _dates(spark, *days):
