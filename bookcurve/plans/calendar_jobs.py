@@ -102,6 +102,27 @@ def calendar_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
                       "week_day_seasonal_interaction")
 
 
+CALENDAR_INTERACTIONS_SQL = f"""
+WITH {_DATES_CTE},
+hd AS (SELECT DISTINCT holiday_date FROM holidays),
+n3 AS (SELECT d.doj, count(*) AS c FROM dates d JOIN hd
+       ON hd.holiday_date > d.doj AND hd.holiday_date <= d.doj + INTERVAL 3 DAY GROUP BY d.doj),
+p AS (
+  SELECT doj, (CASE WHEN doj IN (SELECT holiday_date FROM hd) THEN 1 ELSE 0 END)::BIGINT AS hol,
+    coalesce(n3.c, 0)::BIGINT AS next3, isodow(doj)::BIGINT AS wd, month(doj)::BIGINT AS mo,
+    quarter(doj)::BIGINT AS qu, weekofyear(doj)::BIGINT AS wk, day(doj)::BIGINT AS dy
+  FROM dates LEFT JOIN n3 USING (doj)
+)
+SELECT doj, hol * wd AS holiday_weekday_interaction, hol * mo AS holiday_month_interaction,
+  hol * qu AS holiday_quarter_interaction, next3 * wd AS upcoming_holiday_weekday,
+  mo * wd AS month_weekday_interaction, qu * wk AS quarter_week_interaction,
+  sin(2 * 3.14159 * mo / 12.0) * sin(2 * 3.14159 * wd / 7.0) AS month_weekday_seasonal_interaction,
+  cos(2 * 3.14159 * mo / 12.0) * cos(2 * 3.14159 * wd / 7.0) AS month_weekday_seasonal_interaction_cos,
+  sin(2 * 3.14159 * wk / 52.0) * sin(2 * 3.14159 * dy / 31.0) AS week_day_seasonal_interaction
+FROM p
+"""
+
+
 def route_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the route's first and until its last labelled or to-forecast journey."""
     spine = calendar.journeys(tables.train(spark, data_dir), tables.test(spark, data_dir))

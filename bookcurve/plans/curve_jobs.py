@@ -419,5 +419,138 @@ g AS (
   SELECT srcid, destid, doj, metric, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, max(v) AS max,
     median(v) AS median FROM l GROUP BY srcid, destid, doj, metric
 ),
-series AS (UNPIVOT g ON mean, std, min, max, median INTO NAME stat VALUE value)
+series AS (
+  SELECT srcid, destid, doj, metric, 'mean' AS stat, mean AS value FROM g
+  UNION ALL SELECT srcid, destid, doj, metric, 'std' AS stat, std AS value FROM g
+  UNION ALL SELECT srcid, destid, doj, metric, 'min' AS stat, min AS value FROM g
+  UNION ALL SELECT srcid, destid, doj, metric, 'max' AS stat, max AS value FROM g
+  UNION ALL SELECT srcid, destid, doj, metric, 'median' AS stat, median AS value FROM g
+)
+"""
+
+
+JOURNEY_LAG_BANK_SQL = f"""
+WITH {_SERIES_CTE}
+SELECT srcid, destid, doj, metric, stat, 1::INT AS lag, lag(value, 1) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 2::INT AS lag, lag(value, 2) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 3::INT AS lag, lag(value, 3) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 4::INT AS lag, lag(value, 4) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 5::INT AS lag, lag(value, 5) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 6::INT AS lag, lag(value, 6) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 7::INT AS lag, lag(value, 7) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 8::INT AS lag, lag(value, 8) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 9::INT AS lag, lag(value, 9) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+  UNION ALL SELECT srcid, destid, doj, metric, stat, 10::INT AS lag, lag(value, 10) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj) AS value FROM series
+"""
+
+SANITIZE_GROWTH_RATES_SQL = f"""
+WITH growth AS ({CURVE_GROWTH_RATES_SQL})
+SELECT srcid, destid, doj, doi,
+  CASE WHEN seatcount_growth_rate IS NULL OR isnan(seatcount_growth_rate) THEN 0
+       WHEN seatcount_growth_rate = 'inf'::DOUBLE THEN 1e6 WHEN seatcount_growth_rate = '-inf'::DOUBLE THEN -1e6
+       ELSE seatcount_growth_rate END AS seatcount_growth_rate,
+  CASE WHEN searchcount_growth_rate IS NULL OR isnan(searchcount_growth_rate) THEN 0
+       WHEN searchcount_growth_rate = 'inf'::DOUBLE THEN 1e6 WHEN searchcount_growth_rate = '-inf'::DOUBLE THEN -1e6
+       ELSE searchcount_growth_rate END AS searchcount_growth_rate
+FROM growth
+"""
+
+
+JOURNEY_ROLLING_BANK_SQL = f"""
+WITH {_SERIES_CTE}
+SELECT srcid, destid, doj, metric, stat, 2::INT AS window,
+    CASE WHEN count(value) OVER w2 = 2 THEN avg(value) OVER w2 END AS rolling_mean,
+    CASE WHEN count(value) OVER w2 = 2 THEN stddev_samp(value) OVER w2 END AS rolling_std,
+    CASE WHEN count(value) OVER w2 = 2 THEN max(value) OVER w2 END AS rolling_max,
+    CASE WHEN count(value) OVER w2 = 2 THEN min(value) OVER w2 END AS rolling_min
+  FROM series WINDOW w2 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 3::INT AS window,
+    CASE WHEN count(value) OVER w3 = 3 THEN avg(value) OVER w3 END AS rolling_mean,
+    CASE WHEN count(value) OVER w3 = 3 THEN stddev_samp(value) OVER w3 END AS rolling_std,
+    CASE WHEN count(value) OVER w3 = 3 THEN max(value) OVER w3 END AS rolling_max,
+    CASE WHEN count(value) OVER w3 = 3 THEN min(value) OVER w3 END AS rolling_min
+  FROM series WINDOW w3 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 5::INT AS window,
+    CASE WHEN count(value) OVER w5 = 5 THEN avg(value) OVER w5 END AS rolling_mean,
+    CASE WHEN count(value) OVER w5 = 5 THEN stddev_samp(value) OVER w5 END AS rolling_std,
+    CASE WHEN count(value) OVER w5 = 5 THEN max(value) OVER w5 END AS rolling_max,
+    CASE WHEN count(value) OVER w5 = 5 THEN min(value) OVER w5 END AS rolling_min
+  FROM series WINDOW w5 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 7::INT AS window,
+    CASE WHEN count(value) OVER w7 = 7 THEN avg(value) OVER w7 END AS rolling_mean,
+    CASE WHEN count(value) OVER w7 = 7 THEN stddev_samp(value) OVER w7 END AS rolling_std,
+    CASE WHEN count(value) OVER w7 = 7 THEN max(value) OVER w7 END AS rolling_max,
+    CASE WHEN count(value) OVER w7 = 7 THEN min(value) OVER w7 END AS rolling_min
+  FROM series WINDOW w7 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 10::INT AS window,
+    CASE WHEN count(value) OVER w10 = 10 THEN avg(value) OVER w10 END AS rolling_mean,
+    CASE WHEN count(value) OVER w10 = 10 THEN stddev_samp(value) OVER w10 END AS rolling_std,
+    CASE WHEN count(value) OVER w10 = 10 THEN max(value) OVER w10 END AS rolling_max,
+    CASE WHEN count(value) OVER w10 = 10 THEN min(value) OVER w10 END AS rolling_min
+  FROM series WINDOW w10 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 14::INT AS window,
+    CASE WHEN count(value) OVER w14 = 14 THEN avg(value) OVER w14 END AS rolling_mean,
+    CASE WHEN count(value) OVER w14 = 14 THEN stddev_samp(value) OVER w14 END AS rolling_std,
+    CASE WHEN count(value) OVER w14 = 14 THEN max(value) OVER w14 END AS rolling_max,
+    CASE WHEN count(value) OVER w14 = 14 THEN min(value) OVER w14 END AS rolling_min
+  FROM series WINDOW w14 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 21::INT AS window,
+    CASE WHEN count(value) OVER w21 = 21 THEN avg(value) OVER w21 END AS rolling_mean,
+    CASE WHEN count(value) OVER w21 = 21 THEN stddev_samp(value) OVER w21 END AS rolling_std,
+    CASE WHEN count(value) OVER w21 = 21 THEN max(value) OVER w21 END AS rolling_max,
+    CASE WHEN count(value) OVER w21 = 21 THEN min(value) OVER w21 END AS rolling_min
+  FROM series WINDOW w21 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 30::INT AS window,
+    CASE WHEN count(value) OVER w30 = 30 THEN avg(value) OVER w30 END AS rolling_mean,
+    CASE WHEN count(value) OVER w30 = 30 THEN stddev_samp(value) OVER w30 END AS rolling_std,
+    CASE WHEN count(value) OVER w30 = 30 THEN max(value) OVER w30 END AS rolling_max,
+    CASE WHEN count(value) OVER w30 = 30 THEN min(value) OVER w30 END AS rolling_min
+  FROM series WINDOW w30 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 60::INT AS window,
+    CASE WHEN count(value) OVER w60 = 60 THEN avg(value) OVER w60 END AS rolling_mean,
+    CASE WHEN count(value) OVER w60 = 60 THEN stddev_samp(value) OVER w60 END AS rolling_std,
+    CASE WHEN count(value) OVER w60 = 60 THEN max(value) OVER w60 END AS rolling_max,
+    CASE WHEN count(value) OVER w60 = 60 THEN min(value) OVER w60 END AS rolling_min
+  FROM series WINDOW w60 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 90::INT AS window,
+    CASE WHEN count(value) OVER w90 = 90 THEN avg(value) OVER w90 END AS rolling_mean,
+    CASE WHEN count(value) OVER w90 = 90 THEN stddev_samp(value) OVER w90 END AS rolling_std,
+    CASE WHEN count(value) OVER w90 = 90 THEN max(value) OVER w90 END AS rolling_max,
+    CASE WHEN count(value) OVER w90 = 90 THEN min(value) OVER w90 END AS rolling_min
+  FROM series WINDOW w90 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)
+UNION ALL SELECT srcid, destid, doj, metric, stat, 180::INT AS window,
+    CASE WHEN count(value) OVER w180 = 180 THEN avg(value) OVER w180 END AS rolling_mean,
+    CASE WHEN count(value) OVER w180 = 180 THEN stddev_samp(value) OVER w180 END AS rolling_std,
+    CASE WHEN count(value) OVER w180 = 180 THEN max(value) OVER w180 END AS rolling_max,
+    CASE WHEN count(value) OVER w180 = 180 THEN min(value) OVER w180 END AS rolling_min
+  FROM series WINDOW w180 AS (PARTITION BY srcid, destid, metric, stat ORDER BY doj ROWS BETWEEN 179 PRECEDING AND CURRENT ROW)
+"""
+
+JOURNEY_PCT_BANK_SQL = f"""
+WITH {_SERIES_CTE},
+f AS (
+  SELECT *, last(value IGNORE NULLS) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+  FROM series WHERE stat IN ('mean', 'std', 'min')
+)
+SELECT srcid, destid, doj, metric, stat, 1::INT AS step,
+    (CASE WHEN (lag(filled, 1) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 1) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 2::INT AS step,
+    (CASE WHEN (lag(filled, 2) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 2) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 3::INT AS step,
+    (CASE WHEN (lag(filled, 3) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 3) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 4::INT AS step,
+    (CASE WHEN (lag(filled, 4) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 4) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 5::INT AS step,
+    (CASE WHEN (lag(filled, 5) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 5) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 6::INT AS step,
+    (CASE WHEN (lag(filled, 6) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 6) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 7::INT AS step,
+    (CASE WHEN (lag(filled, 7) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 7) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 8::INT AS step,
+    (CASE WHEN (lag(filled, 8) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 8) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 9::INT AS step,
+    (CASE WHEN (lag(filled, 9) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 9) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
+UNION ALL SELECT srcid, destid, doj, metric, stat, 10::INT AS step,
+    (CASE WHEN (lag(filled, 10) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) = 0 THEN (CASE WHEN (filled) > 0 THEN 'inf'::DOUBLE WHEN (filled) < 0 THEN '-inf'::DOUBLE WHEN (filled) IS NULL THEN NULL ELSE 'nan'::DOUBLE END) ELSE (filled)::DOUBLE / (lag(filled, 10) OVER (PARTITION BY srcid, destid, metric, stat ORDER BY doj)) END) - 1 AS pct_change FROM f
 """
