@@ -28,7 +28,7 @@ from bookcurve.sources.tables import JOURNEY_KEY
 
 log = logging.getLogger(__name__)
 
-QUICK_ROUNDS = 25
+QUICK_ROUNDS = 10
 LABEL = "final_seatcount"
 
 
