@@ -53,7 +53,9 @@ def regressor(profile: Profile, features: str = "features", label: str = "final_
         subsamplingRate=profile.subsampling_rate,
         featureSubsetStrategy=str(profile.column_fraction),
         maxBins=profile.max_bins, minInstancesPerNode=profile.min_instances_per_node,
-        checkpointInterval=checkpoint_interval, cacheNodeIds=True, seed=SEED)
+        checkpointInterval=checkpoint_interval, cacheNodeIds=True, seed=SEED,
+        # room for the split histograms of all nodes of a level in one pass over the data
+        maxMemoryInMB=1024)
 
 
 def fit(train: DataFrame, profile: Profile, max_rounds: int | None = None) -> GBTRegressionModel:

@@ -176,6 +176,30 @@ def conversion_momentum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                       "growth_synergy_score")
 
 
+CONVERSION_MOMENTUM_SCORES_SQL = f"""
+WITH {CURRENT_SNAPSHOTS_CTE},
+l AS (
+  SELECT *, lag(cumsum_seatcount, 1) OVER w AS s1, lag(cumsum_seatcount, 2) OVER w AS s2,
+    lag(cumsum_searchcount, 1) OVER w AS q1, lag(cumsum_searchcount, 2) OVER w AS q2
+  FROM h WINDOW w AS (PARTITION BY srcid, destid, doj ORDER BY doi)
+),
+d AS (
+  SELECT *, cumsum_seatcount - s1 AS ds, cumsum_searchcount - q1 AS dq,
+    cumsum_seatcount - 2 * s1 + s2 AS acs, cumsum_searchcount - 2 * q1 + q2 AS acq,
+    {ieee('cumsum_seatcount - s1', 's1')} AS gs, {ieee('cumsum_searchcount - q1', 'q1')} AS gq,
+    {ieee('cumsum_seatcount', 'cumsum_searchcount + 1')} AS conv,
+    {ieee('cumsum_seatcount', 'dbd + 1')} AS bint
+  FROM l
+)
+SELECT srcid, destid, doj, doi, conv AS booking_conversion_rate, bint AS booking_intensity_per_day,
+  {ieee('cumsum_searchcount', 'dbd + 1')} AS search_intensity_per_day,
+  {ieee('dq', 'abs(ds) + 1')} AS search_seat_diff_ratio,
+  {ieee('acs', 'abs(acq) + 1')} AS booking_search_accel_ratio,
+  acs * conv AS momentum_score, bint * conv AS efficiency_score, gs * gq AS growth_synergy_score
+FROM d
+"""
+
+
 def snapshot_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (route, snapshot day): counter statistics across the journeys seen that day."""
     return curves.snapshot_day_stats(_horizon(spark, data_dir))
