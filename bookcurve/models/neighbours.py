@@ -13,6 +13,7 @@ stay small).
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from bookcurve.tasks import ship_by_value
 
 ID = ["doj", "srcid", "destid"]
+log = logging.getLogger(__name__)
 
 ship_by_value(__name__)
 
@@ -88,6 +90,7 @@ def exact_knn(points: DataFrame, queries: DataFrame, dims: Sequence[str], label:
         settled.append(done)
         pending = pending.join(done.select(*ID), ID, "left_anti")
         if covers_all or pending.limit(1).count() == 0:
+            log.info("nearest neighbours settled within a ring of %d cells", ring)
             break
         ring *= 2
     out = settled[0]
