@@ -158,20 +158,57 @@ def _guarded(agg, x, frame, size: int):
     return F.when(F.count(x).over(frame) == size, agg.over(frame))
 
 
+# Rows the widest route frame looks back (the 5-snapshot quantiles).
+ROUTE_LOOKBACK = 4
+
+
+def with_route_carry(df: DataFrame, lookback: int = ROUTE_LOOKBACK) -> DataFrame:
+    """Add, to each journey's rows, the route's ``lookback`` rows just before the journey.
+
+    Route frames run over the route's snapshots in (doj, doi) order. Instead of
+    one window over a whole route (a hot route would be one task), every
+    journey gets copies of the last ``lookback`` rows of the journeys before it
+    (``_own`` false), so the frames can be evaluated per journey, in the same
+    partitioning as the curve windows. Each journey contributes at most
+    ``lookback`` rows to the copies, and a journey looks at most ``lookback``
+    journeys back, so the copies are bounded per journey.
+    """
+    keys = [*ROUTE_KEY, "doj"]
+    cols = [SEATS, SEARCHES]
+    tails = (df.select(*keys, "doi", *cols)
+             .withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("doi").desc())))
+             .where(F.col("_r") <= lookback)
+             .select(*ROUTE_KEY, F.col("doj").alias("_src_doj"), "doi", *cols))
+    by_route = Window.partitionBy(*ROUTE_KEY).orderBy("doj")
+    earlier = (df.select(*keys).distinct()
+               .withColumn("_prev", F.array(*[F.lag("doj", i).over(by_route) for i in range(1, lookback + 1)]))
+               .select(*keys, F.explode("_prev").alias("_src_doj"))
+               .where(F.col("_src_doj").isNotNull()))
+    nearest = Window.partitionBy(*keys).orderBy(F.col("_src_doj").desc(), F.col("doi").desc())
+    carry = (earlier.join(tails, [*ROUTE_KEY, "_src_doj"], "inner")
+             .withColumn("_r", F.row_number().over(nearest))
+             .where(F.col("_r") <= lookback)
+             .select(*keys, *cols, F.col("_src_doj").alias("_o1"), F.col("doi").alias("_o2"),
+                     F.lit(False).alias("_own")))
+    own = df.withColumns({"_o1": F.col("doj"), "_o2": F.col("doi"), "_own": F.lit(True)})
+    return own.unionByName(carry, allowMissingColumns=True)
+
+
 def with_route_rolling(df: DataFrame) -> DataFrame:
     """Rolling statistics over the route's last 3 (and 5) snapshots in (doj, doi) order.
 
     A value is null unless its frame holds the full number of non-null values.
     The 5-row quantiles take sorted positions 2 (median) and 3 (80th percentile),
-    the nearest ranks floor(4q + 0.5), so they are always input values.
+    the nearest ranks floor(4q + 0.5), so they are always input values. Frames
+    are evaluated per journey on rows extended by ``with_route_carry``.
     """
-    w = route_window()
+    w = Window.partitionBy(*JOURNEY_KEY).orderBy("_o1", "_o2")
     f3 = w.rowsBetween(-2, 0)
     f5 = w.rowsBetween(-4, 0)
     s, q = F.col(SEATS), F.col(SEARCHES)
     sorted5 = F.array_sort(F.collect_list(s).over(f5))
     full5 = F.count(s).over(f5) == 5
-    out = df.withColumns({
+    out = with_route_carry(df).withColumns({
         "seatcount_rolling_mean_3": _guarded(F.avg(s), s, f3, 3),
         "seatcount_rolling_std_3": _guarded(F.stddev_samp(s), s, f3, 3),
         "seatcount_rolling_max_3": _guarded(F.max(s), s, f3, 3),
@@ -181,6 +218,7 @@ def with_route_rolling(df: DataFrame) -> DataFrame:
         "searchcount_rolling_mean_3": _guarded(F.avg(q), q, f3, 3),
         "searchcount_rolling_std_3": _guarded(F.stddev_samp(q), q, f3, 3),
     })
+    out = out.where(F.col("_own")).drop("_o1", "_o2", "_own")
     return out.withColumns({
         "seatcount_volatility_3": ieee_div(F.col("seatcount_rolling_std_3"),
                                            F.col("seatcount_rolling_mean_3") + 1),
