@@ -29,68 +29,90 @@ log = logging.getLogger(__name__)
 ship_by_value(__name__)
 
 
-def _cells(df: DataFrame, dims: Sequence[str], origin: Sequence[float], size: Sequence[float]) -> DataFrame:
-    return df.withColumns({f"_c{i}": F.floor((F.col(d) - F.lit(o)) / F.lit(s)).cast("long")
-                           for i, (d, o, s) in enumerate(zip(dims, origin, size))})
+def _bin(col, edges: list[float]):
+    """0-based bin of ``col`` among ``edges``: bin j holds values in (edges[j-1], edges[j]]."""
+    out = F.lit(0)
+    for e in edges:
+        out = out + (col > F.lit(e)).cast("int")
+    return out.cast("long")
+
+
+def _gap(query_value, cell, ring: int, edges: list[float]):
+    """Distance along one axis from the query to the nearest point outside its ring of bins.
+
+    Points below the block lie at or below ``edges[cell - ring - 1]``, points
+    above it strictly above ``edges[cell + ring]``; with no such edge the block
+    reaches the end of the axis and the gap is infinite.
+    """
+    inf = F.lit(float("inf"))
+    if not edges:
+        return inf
+    arr = F.array(*[F.lit(float(e)) for e in edges])
+    lo = cell - F.lit(ring) - F.lit(1)
+    hi = cell + F.lit(ring)
+    lo_gap = F.when(lo >= 0, query_value - F.try_element_at(arr, (lo + 1).cast("int"))).otherwise(inf)
+    hi_gap = F.when(hi <= len(edges) - 1, F.try_element_at(arr, (hi + 1).cast("int")) - query_value).otherwise(inf)
+    return F.least(lo_gap, hi_gap)
 
 
 def exact_knn(points: DataFrame, queries: DataFrame, dims: Sequence[str], label: str, k: int,
-              max_rounds: int = 64) -> DataFrame:
+              max_rounds: int = 64, relative_error: float = 0.001) -> DataFrame:
     """Exact k-nearest-neighbour mean label for each query, ties broken by (doj, srcid, destid).
 
     ``points`` and ``queries`` carry ``doj, srcid, destid`` and the ``dims``
     columns (finite doubles); ``points`` also carries ``label``. Returns
     ``doj, srcid, destid, prediction, neighbours`` for every query.
+
+    Each axis is cut into equal-count bins at approximate quantiles of the
+    points (a list of edges bounded by the bin count), so dense regions get
+    small cells. A query is joined with the points in the block of bins
+    within ``ring`` of its own; it is settled once its k-th candidate is
+    strictly closer than the nearest point the block could have missed, and
+    unsettled queries retry with a doubled ring.
     """
     tie = [F.col(f"p_{c}") for c in ID]
     per_spot = Window.partitionBy(*dims).orderBy(*[F.col(c) for c in ID])
     pts = (points.withColumn("_spot", F.row_number().over(per_spot)).where(F.col("_spot") <= k)
            .drop("_spot"))
-    stats = points.agg(F.count(F.lit(1)).alias("n"),
-                       *[F.min(d).alias(f"lo{i}") for i, d in enumerate(dims)],
-                       *[F.max(d).alias(f"hi{i}") for i, d in enumerate(dims)]).first()
-    n = int(stats["n"])
+    n = pts.count()
     if n == 0:
         return queries.select(*ID, F.lit(None).cast("double").alias("prediction"),
                               F.lit(0).alias("neighbours"))
-    lo = [float(stats[f"lo{i}"]) for i in range(len(dims))]
-    hi = [float(stats[f"hi{i}"]) for i in range(len(dims))]
     per_axis = max(1, int(math.ceil((n / max(k, 1)) ** (1.0 / len(dims)))))
-    size = [max((h - l) / per_axis, 1e-9) for l, h in zip(lo, hi)]
-    span_cells = per_axis + 1
+    probs = [j / per_axis for j in range(1, per_axis)]
+    edges = [sorted(set(e)) for e in pts.approxQuantile(list(dims), probs, relative_error)] if probs \
+        else [[] for _ in dims]
     want = min(k, n)
 
-    pts = _cells(pts, dims, lo, size).select(
-        *[F.col(c).alias(f"p_{c}") for c in ID], *[F.col(d).alias(f"p_{d}") for d in dims],
-        F.col(label).alias("p_label"), *[F.col(f"_c{i}").alias(f"_c{i}") for i in range(len(dims))])
-    # queries outside the points' box are clamped to its edge cells; every
-    # point outside a searched block is then still farther than the ring radius
-    pending = _cells(queries.select(*ID, *dims), dims, lo, size).withColumns(
-        {f"_c{i}": F.least(F.greatest(F.col(f"_c{i}"), F.lit(0)), F.lit(per_axis)).cast("long")
-         for i in range(len(dims))})
+    pts = pts.select(*[F.col(c).alias(f"p_{c}") for c in ID], *[F.col(d).alias(f"p_{d}") for d in dims],
+                     F.col(label).alias("p_label"),
+                     *[_bin(F.col(d), edges[i]).alias(f"_c{i}") for i, d in enumerate(dims)])
+    pending = queries.select(*ID, *dims, *[_bin(F.col(d), edges[i]).alias(f"_c{i}") for i, d in enumerate(dims)])
     settled: list[DataFrame] = []
     ring = 1
     for _ in range(max_rounds):
         offsets = F.sequence(F.lit(-ring), F.lit(ring))
-        exploded = pending
+        radius = F.least(*[_gap(F.col(d), F.col(f"_c{i}"), ring, edges[i]) for i, d in enumerate(dims)]) \
+            if len(dims) > 1 else _gap(F.col(dims[0]), F.col("_c0"), ring, edges[0])
+        exploded = pending.withColumn("_radius", radius)
         for i in range(len(dims)):
             exploded = exploded.withColumn(f"_o{i}", F.explode(offsets)).withColumn(
                 f"_c{i}", F.col(f"_c{i}") + F.col(f"_o{i}"))
         cand = exploded.join(pts, [f"_c{i}" for i in range(len(dims))], "inner")
         dist2 = sum((F.col(d) - F.col(f"p_{d}")) ** 2 for d in dims)
-        ranked = cand.select(*ID, dist2.alias("_d2"), *tie, "p_label").withColumn(
+        ranked = cand.select(*ID, "_radius", dist2.alias("_d2"), *tie, "p_label").withColumn(
             "_r", F.row_number().over(Window.partitionBy(*ID).orderBy("_d2", *tie)))
         top = ranked.where(F.col("_r") <= want)
-        radius2 = (ring * min(size)) ** 2
-        covers_all = ring >= span_cells
         summary = top.groupBy(*ID).agg(
-            F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_kth"), F.avg("p_label").alias("prediction"))
-        done_cond = (F.col("_n") == want) & ((F.col("_kth") <= F.lit(radius2)) | F.lit(covers_all))
+            F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_kth"), F.first("_radius").alias("_radius"),
+            F.avg("p_label").alias("prediction"))
+        done_cond = (F.col("_n") == want) & (F.col("_kth") < F.col("_radius") * F.col("_radius"))
         done = summary.where(done_cond).select(*ID, "prediction", F.lit(want).alias("neighbours"))
         settled.append(done)
         pending = pending.join(done.select(*ID), ID, "left_anti")
+        covers_all = all(ring >= len(e) for e in edges)
         if covers_all or pending.limit(1).count() == 0:
-            log.info("nearest neighbours settled within a ring of %d cells", ring)
+            log.info("nearest neighbours settled within a ring of %d bins", ring)
             break
         ring *= 2
     out = settled[0]
