@@ -143,7 +143,7 @@ FROM t LEFT JOIN p USING (srcid, destid, doj) GROUP BY srcid, destid
 """
 
 
-def _horizon_last(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per journey: counters of its latest current snapshot at least 15 days out (nulls kept)."""
     h = horizon(current_snapshots(tables.transactions(spark, data_dir)))
     last = F.max_by(F.struct(F.col("cumsum_seatcount").alias("s"), F.col("cumsum_searchcount").alias("q")),
@@ -155,7 +155,7 @@ def _horizon_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast = seats at the 15-day horizon x the route's median pickup ratio (final / horizon)."""
-    hl = _horizon_last(spark, data_dir)
+    hl = horizon_last(spark, data_dir)
     ratios = (_labels(spark, data_dir).join(hl, JOURNEY_KEY, "inner")
               .where(F.col("last_seats") > 0)
               .groupBy(*ROUTE_KEY)
@@ -198,7 +198,7 @@ def zscore_table(spine: DataFrame, cols: list[str], eps: float = 1e-8) -> DataFr
 def zscore_curve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of each journey's counters at the 15-day horizon, over train and test journeys."""
     spine = calendar.journeys(tables.train(spark, data_dir), tables.test(spark, data_dir))
-    feats = spine.join(_horizon_last(spark, data_dir), JOURNEY_KEY, "left")
+    feats = spine.join(horizon_last(spark, data_dir), JOURNEY_KEY, "left")
     return zscore_table(feats, ["last_seats", "last_searches"]).select(
         *JOURNEY_KEY, "last_seats_z", "last_searches_z")
 

@@ -41,7 +41,7 @@ def _labelled(store: DataFrame) -> DataFrame:
     return splits.with_split(store.where(F.col(LABEL).isNotNull()))
 
 
-def _slice(df: DataFrame, indices: list[int]) -> DataFrame:
+def slice_features(df: DataFrame, indices: list[int]) -> DataFrame:
     return VectorSlicer(inputCol="features", outputCol="x", indices=indices).transform(df) \
         .drop("features").withColumnRenamed("x", "features")
 
@@ -66,7 +66,7 @@ def fit_holdout(spark: SparkSession, data_dir: str, profile_name: str,
     """
     names, store = _store(spark, data_dir)
     indices = tier_indices(spark, data_dir, names, "trees")["6K"]
-    data = _slice(_labelled(store), indices)
+    data = slice_features(_labelled(store), indices)
     fitting = data.where(F.col("split") != "holdout")
     holdout = data.where(F.col("split") == "holdout")
     profile = boosting.PROFILES[profile_name]
@@ -112,7 +112,7 @@ def backtest_grid(spark: SparkSession, data_dir: str, profiles=tuple(boosting.PR
     out_dir = run_folder(spark, "boosted_backtest_grid")
     records, rows = [], []
     for tier, indices in tiers.items():
-        data = _slice(labelled, indices)
+        data = slice_features(labelled, indices)
         train = data.where(F.col("split") == "train")
         val = data.where(F.col("split") == "validation")
         both = data.where(F.col("split") != "holdout")
@@ -154,8 +154,8 @@ def refit_submission(spark: SparkSession, data_dir: str, profiles=tuple(boosting
     preds = None
     n_models = 0
     for tier, indices in tiers.items():
-        train = _slice(labelled, indices)
-        target = _slice(to_forecast, indices)
+        train = slice_features(labelled, indices)
+        target = slice_features(to_forecast, indices)
         for name in profiles:
             model = boosting.fit(train, boosting.PROFILES[name], rounds_cap)
             sinks.write_importances(_importances(spark, model, names, indices), out_dir,
