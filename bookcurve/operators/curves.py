@@ -48,10 +48,6 @@ def curve_window() -> Window:
     return Window.partitionBy(*JOURNEY_KEY).orderBy("doi")
 
 
-def route_window() -> Window:
-    return Window.partitionBy(*ROUTE_KEY).orderBy("doj", "doi")
-
-
 def with_differences(df: DataFrame) -> DataFrame:
     """First differences and second differences along the curve."""
     w = curve_window()
