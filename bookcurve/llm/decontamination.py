@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookcurve.llm.tables import read_table
+from bookcurve.llm.tables import other_columns, read_table, with_text
 from bookcurve.tasks import ship_by_value
 
 WINDOW = 10
@@ -156,16 +156,15 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
 
 
 def find_item_text(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
-                   item_text_col: str = "text", window: int = WINDOW, keep: list[str] | None = None) -> DataFrame:
-    """Each document's columns ``keep`` (default: all) as ``doc``, and what it shares with the items.
+                   item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """Each document's text, its other columns as ``others``, and what it shares with the items.
 
     Adds ``n_words``, ``spans`` (word and byte ranges inside an item's window, disjoint, in order) and
     ``items`` (ids as strings, sorted). Null and empty texts have no words; items without words never
     match; an item id that is null marks spans but is not listed. Repeated rows stay.
     """
     spark = docs.sparkSession
-    columns = keep if keep is not None else docs.columns
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"),
+    rows = docs.select(other_columns(docs, text_col).alias("others"),
                        F.col(text_col).cast("binary").alias("text"), F.lit(0).alias("n_words"),
                        F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
     for automaton in _automata(items, item_id_col, item_text_col, window):
@@ -191,7 +190,7 @@ def find_item_text(docs: DataFrame, items: DataFrame, text_col: str = "text", it
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(counts, pa.int32()),
                      pa.array(spans, batch.schema.field(3).type), pa.array(items, batch.schema.field(4).type)],
-                    ["doc", "text", "n_words", "spans", "items"])
+                    ["others", "text", "n_words", "spans", "items"])
 
         rows = rows.mapInArrow(run, rows.schema)
     return rows
@@ -204,16 +203,16 @@ def remove_item_text(docs: DataFrame, items: DataFrame, text_col: str = "text",
     starts = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["to_byte"]))
     ends = F.concat(F.transform("spans", lambda s: s["from_byte"]), F.array(F.octet_length("text")))
     pieces = F.zip_with(starts, ends, lambda a, b: F.substring(F.col("text"), a + 1, b - a).cast("string"))
-    cleaned = F.when(F.size("spans") == 0, F.col("doc")[text_col]).otherwise(F.array_join(pieces, ""))
-    return found.select(*[cleaned.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
+    cleaned = F.when(F.size("spans") == 0, F.col("text").cast("string")).otherwise(F.array_join(pieces, ""))
+    return found.select(*with_text(docs, "others", text_col, F.when(F.col("text").isNotNull(), cleaned)))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie inside a passage of the benchmark, and of which items."""
-    found = find_item_text(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
-                           keep=["doc_id"])
+    found = find_item_text(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                           read_table(spark, data_dir, "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["n_words"])
-    return found.select("doc.doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
+    return found.select("others.doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))

@@ -5,7 +5,7 @@ over a document so that one of them covers any place the notice can stand. Windo
 a MinHash value in some band are candidates; the number of bands follows from the smallest overlap that
 still counts, so that a true match collides with probability ``COLLISION``. Exact containment decides.
 
-Most documents share no shingle with any notice. They are found first by a word of every shingle, which
+Most documents share no shingle with any notice. They are found first by a word pair of every shingle, which
 loses nothing: a match needs at least one whole shingle.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,18 @@ def window_plan(shingles: int) -> tuple[int, int, int]:
     return size, step, 1 if least == 1 else math.ceil(math.log(1 - COLLISION) / math.log(1 - least))
 
 
+def needed_pairs(notices: list[list[str]]) -> list[tuple[str, str]]:
+    """Neighbouring words of which every shingle of the notices holds a pair."""
+    pairs: set[tuple[str, str]] = set()
+    for words in notices:
+        for start in range(len(words) - SHINGLE_WORDS + 1):
+            shingle = words[start:start + SHINGLE_WORDS]
+            own = list(zip(shingle, shingle[1:]))
+            if not pairs.intersection(own):
+                pairs.add(max(own, key=lambda pair: len(pair[0]) + len(pair[1])))
+    return sorted(pairs)
+
+
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(id, license, containment, first_word, found)`` for each notice that a document contains.
@@ -77,7 +91,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str
     lengths = sorted({len(w) - SHINGLE_WORDS + 1 for w in words.values()})
     if lengths[0] < 1:
         raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
-    marks = {max(w[i:i + SHINGLE_WORDS], key=len) for w in words.values() for i in range(len(w) - SHINGLE_WORDS + 1)}
+    marks = needed_pairs(list(words.values()))
     one = docs.sparkSession.range(1)
     known = one.select(F.inline(F.array(*[F.struct(F.lit(n).alias("license"), _shingles(F.array(*map(F.lit, w))).alias("wanted"))
                                           for n, w in words.items()])))
@@ -87,7 +101,10 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str
                               F.inline(_bands(F.col("wanted"), F.lit(most))))
 
     plan = F.array(*[F.struct(*map(F.lit, (n, *plans[n]))) for n in lengths])
-    rows = (docs.filter(F.lower(F.col(text_col)).rlike("|".join(sorted(marks))))
+    lower = F.lower(F.col(text_col))
+    has_word = reduce(or_, [lower.contains(word) for word in sorted({max(pair, key=len) for pair in marks})])
+    has_pair = lower.rlike("|".join(r"[^\p{L}\p{N}]+".join(pair) for pair in marks))
+    rows = (docs.filter(has_word & has_pair)  # the cheap test comes first
             .select(F.col(id_col).alias("id"), _shingles(_words(F.col(text_col))).alias("shingles"))
             .filter(F.size("shingles") > 0)
             .select("id", "shingles", F.inline(plan).alias("length", "size", "step", "bands"))

@@ -17,11 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bookcurve.llm.tables import read_table
+from bookcurve.llm.tables import other_columns, read_table, with_text
 from bookcurve.tasks import ship_by_value
 
 PHRASE_WORDS = 12
@@ -148,24 +150,23 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     later = (prints.select("print", "id", "line").join(first, "print")
              .filter("id <> first.id or line <> first.line")
              .groupBy("id").agg(F.collect_list(F.struct("line", "first.before", "first.after")).alias("matches")))
-    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                        F.col(id_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
-            .join(later, F.col("key") == F.col("id"), "left").select("doc", "text", "matches"))
+    rows = (docs.select(other_columns(docs, text_col).alias("others"), F.col(id_col).alias("key"),
+                        F.col(text_col).cast("binary").alias("text"))
+            .join(later, F.col("key") == F.col("id"), "left").select("others", "text", "matches"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = [], []
-            for text, matches in zip(batch.column(1), batch.column(2)):
-                cleaned = without_runs(text.as_py(), matches.as_py()) if matches.is_valid else (None, 0)
-                texts.append(cleaned[0])
-                removed.append(cleaned[1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), pa.array(removed, pa.int64())],
-                                             ["doc", "cleaned", "removed"])
-
-    doc_type = rows.schema["doc"].dataType.simpleString()
-    cleaned = rows.mapInArrow(run, f"doc {doc_type}, cleaned binary, removed long")
-    text = F.coalesce(F.col("cleaned").cast("string"), F.col("doc")[text_col])
-    columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
+            texts, matched = batch.column(1), batch.column(2).is_valid()
+            cut = [without_runs(*pair) for pair in zip(texts.filter(matched).to_pylist(),
+                                                       batch.column(2).filter(matched).to_pylist())]
+            removed = np.zeros(len(batch), np.int64)
+            removed[matched.to_numpy(zero_copy_only=False)] = [n for _, n in cut]
+            texts = pc.replace_with_mask(texts, matched, pa.array([t for t, _ in cut], texts.type))
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts, pa.array(removed)], ["others", "text", "removed"])
+
+    kept = [field for field in rows.schema.fields if field.name != "matches"]
+    cleaned = rows.mapInArrow(run, T.StructType([*kept, T.StructField("removed", T.LongType())]))
+    columns = with_text(docs, "others", text_col, F.col("text").cast("string"))
     return cleaned.select(*columns, *([F.col("removed").alias(removed_col)] if removed_col else []))
 
 

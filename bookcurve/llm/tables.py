@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookcurve.session import run_folder
 
@@ -19,3 +20,13 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def other_columns(docs: DataFrame, text_col: str) -> Column:
+    """All columns but the text as one struct, to carry them past a function without name clashes."""
+    return F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in docs.columns if c != text_col])
+
+
+def with_text(docs: DataFrame, others: str, text_col: str, text: Column) -> list[Column]:
+    """The columns of ``docs`` again, from the struct ``others`` and a new text."""
+    return [text.alias(c) if c == text_col else F.col(others)[c].alias(c) for c in docs.columns]

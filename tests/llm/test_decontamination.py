@@ -45,7 +45,7 @@ def test_few_words_in_many_orders(spark, monkeypatch):
     monkeypatch.setattr(dc, "AUTOMATON_WORDS", 40)
     found = dc.find_item_text(spark.createDataFrame(docs, "doc_id long, text string"),
                               spark.createDataFrame(items, "item_id long, text string")).collect()
-    got = {r.doc.doc_id: (r.n_words, sum(s.n_words for s in r.spans), r["items"]) for r in found}
+    got = {r.others.doc_id: (r.n_words, sum(s.n_words for s in r.spans), r["items"]) for r in found}
     for i, t in docs:
         n_words, n_hit, n_items, digest, _ = plain_overlap(t, items)
         assert got[i][:2] == (n_words, n_hit)
