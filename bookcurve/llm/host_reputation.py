@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookcurve.llm.tables import read_table
+from bookcurve.llm.tables import materialize, read_table
 
 #: Host and path prefixes with their verdicts; the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -58,9 +58,9 @@ def _shrink(children: DataFrame, parents: DataFrame | None, parent: str) -> Data
         F.try_divide(F.sum(excess), F.sum(noise * (F.col("n") - 1))).alias("raw"))
     spread = moments.select(F.least(F.greatest(F.coalesce("raw", F.lit(0.1)), F.lit(0.001)), F.lit(0.9)).alias("r"))
     prior = 1 / F.col("r") - 1
-    return (rows.crossJoin(F.broadcast(spread))
-            .withColumn("rate", (F.col("good") + prior * F.col("centre")) / (F.col("n") + prior))
-            .withColumn("strength", F.col("n") + prior).drop("r", "centre"))
+    return materialize(rows.crossJoin(F.broadcast(spread))
+                       .withColumn("rate", (F.col("good") + prior * F.col("centre")) / (F.col("n") + prior))
+                       .withColumn("strength", F.col("n") + prior).drop("r", "centre"), "reputation")
 
 
 def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -69,10 +69,10 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     Returns ``host``, ``n`` labelled pages, ``good`` ones, the posterior ``rate`` and its upper ``bound``.
     Hosts without labelled pages take their domain's rate. Null outcomes count as missing.
     """
-    hosts = (pages.join(outcomes.filter("good is not null"), "id", "left").groupBy("host")
-             .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-             .withColumn("suffix", F.regexp_extract("host", SUFFIX, 0))
-             .withColumn("domain", F.regexp_extract("host", r"(?:[^.]+\.)?" + SUFFIX, 0)))
+    hosts = materialize(pages.join(outcomes.filter("good is not null"), "id", "left").groupBy("host")
+                        .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+                        .withColumn("suffix", F.regexp_extract("host", SUFFIX, 0))
+                        .withColumn("domain", F.regexp_extract("host", r"(?:[^.]+\.)?" + SUFFIX, 0)), "reputation")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     rated = _shrink(hosts, _shrink(domains, _shrink(suffixes, None, ""), "suffix"), "domain")
