@@ -17,7 +17,6 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,34 +120,6 @@ def exact_knn(points: DataFrame, queries: DataFrame, dims: Sequence[str], label:
     return out
 
 
-def lsh_knn(points: DataFrame, queries: DataFrame, features: str, label: str, k: int,
-            bucket_length: float = 2.0, tables: int = 4, threshold: float | None = None,
-            seed: int = 42) -> DataFrame:
-    """Approximate k-nearest-neighbour mean label with bucketed random projection LSH.
-
-    Candidates are pairs that share a hash bucket in some table; each query
-    keeps its k closest candidates. A query without candidates gets the mean
-    label of all points.
-    """
-    lsh = BucketedRandomProjectionLSH(inputCol=features, outputCol="_hash", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    model = lsh.fit(points)
-    limit = threshold if threshold is not None else float("inf")
-    pairs = model.approxSimilarityJoin(queries.select(*ID, features), points.select(*ID, features, label),
-                                       limit, distCol="_dist")
-    flat = pairs.select(*[F.col(f"datasetA.{c}").alias(c) for c in ID],
-                        *[F.col(f"datasetB.{c}").alias(f"p_{c}") for c in ID],
-                        F.col(f"datasetB.{label}").alias("p_label"), "_dist")
-    order = Window.partitionBy(*ID).orderBy("_dist", *[F.col(f"p_{c}") for c in ID])
-    top = flat.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    found = top.groupBy(*ID).agg(F.avg("p_label").alias("prediction"),
-                                 F.count(F.lit(1)).cast("int").alias("neighbours"))
-    fallback = points.agg(F.avg(label).alias("_mean"))
-    return (queries.select(*ID).join(found, ID, "left").crossJoin(F.broadcast(fallback))
-            .select(*ID, F.coalesce("prediction", "_mean").alias("prediction"),
-                    F.coalesce("neighbours", F.lit(0)).alias("neighbours")))
-
-
 def random_projection(df: DataFrame, features: str, width: int, out_dims: int = 3, seed: int = 42,
                       prefix: str = "_p") -> DataFrame:
     """Project a vector column onto ``out_dims`` seeded Gaussian directions (``_p0`` ...).

@@ -225,7 +225,10 @@ SELECT 'tier', v, code, (SELECT count(*) FROM cur WHERE destid_tier = v) FROM tc
 def regional_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route region and tier codes crossed with the seasonal encodings of the journey date."""
     spine = calendar.journeys(tables.train(spark, data_dir), tables.test(spark, data_dir))
-    joined = spine.join(_route_dim(spark, data_dir), on=ROUTE_KEY, how="inner")
+    # a route can change its destination tier, which is not among these codes
+    codes = _route_dim(spark, data_dir).select(
+        *ROUTE_KEY, "srcid_region_encoded", "srcid_tier_encoded", "destid_region_encoded").distinct()
+    joined = spine.join(codes, on=ROUTE_KEY, how="inner")
     month = F.month("doj")
     weekday = F.weekday("doj") + 1
     return joined.select(

@@ -5,8 +5,8 @@ it into tiers. Labels are the journeys' non-null final seat counts; the time
 split puts journeys before M - 120 days in train, M - 120 to M - 60 in
 validation and from M - 60 on in the holdout, M being the latest labelled date.
 
-Boosting rounds are capped by ``rounds_cap`` (default ``QUICK_ROUNDS``); pass
-``None`` to run each profile's full number of rounds.
+Each profile runs its full number of boosting rounds, which takes hours on a
+large table; ``rounds_cap`` limits them for a trial run.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from bookcurve.sources.tables import JOURNEY_KEY
 
 log = logging.getLogger(__name__)
 
-QUICK_ROUNDS = 10
 LABEL = "final_seatcount"
 
 
@@ -58,7 +57,7 @@ def _importances(spark: SparkSession, model, names: list[str], indices: list[int
 
 
 def fit_holdout(spark: SparkSession, data_dir: str, profile_name: str,
-                rounds_cap: int | None = QUICK_ROUNDS) -> DataFrame:
+                rounds_cap: int | None = None) -> DataFrame:
     """Fit one profile on labelled journeys before the holdout; predict the holdout journeys.
 
     Uses the 6,000-name tree tier. Records the parameters and holdout RMSE and
@@ -99,7 +98,7 @@ def train_boosted_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_grid(spark: SparkSession, data_dir: str, profiles=tuple(boosting.PROFILES),
-                  rounds_cap: int | None = QUICK_ROUNDS) -> DataFrame:
+                  rounds_cap: int | None = None) -> DataFrame:
     """Backtest each profile on each tree tier: fit train -> score validation, refit train + validation -> holdout.
 
     Every experiment is recorded with its parameters and scores, and the
@@ -139,7 +138,7 @@ def boosted_backtest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_submission(spark: SparkSession, data_dir: str, profiles=tuple(boosting.PROFILES),
-                     rounds_cap: int | None = QUICK_ROUNDS, version: str = "trees_mean") -> DataFrame:
+                     rounds_cap: int | None = None, version: str = "trees_mean") -> DataFrame:
     """Refit every (profile, tier) on all labelled journeys and forecast each journey to forecast.
 
     The forecast is the mean of the models' predictions, rounded half to even

@@ -78,7 +78,8 @@ def run(spark: SparkSession, feed_dir: str, out_dir: str, file_glob: str = "*.pa
 
 def stream_daily_source_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions feed into per (source city, snapshot day) totals of current snapshots."""
-    return run(spark, data_dir, run_folder(spark, "daily_source"), file_glob="transactions.parquet")
+    # a pattern, since a stream takes a plain path only for a folder, and the table may be one file
+    return run(spark, f"{data_dir.rstrip('/')}/transactions.parque[t]", run_folder(spark, "daily_source"))
 
 
 STREAM_DAILY_SOURCE_BOOKINGS_SQL = """

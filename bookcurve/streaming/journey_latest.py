@@ -57,7 +57,8 @@ def run(spark: SparkSession, feed_dir: str, out_dir: str, file_glob: str = "*.pa
 
 def stream_journey_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions feed and keep, per journey, the newest snapshot seen so far."""
-    return run(spark, data_dir, run_folder(spark, "journey_latest"), file_glob="transactions.parquet")
+    # a pattern, since a stream takes a plain path only for a folder, and the table may be one file
+    return run(spark, f"{data_dir.rstrip('/')}/transactions.parque[t]", run_folder(spark, "journey_latest"))
 
 
 STREAM_JOURNEY_LATEST_SNAPSHOT_SQL = """
