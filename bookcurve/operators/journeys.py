@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookcurve.functions.columns import ieee_div, max_skip_nan, min_skip_nan, sum_or_zero
@@ -145,28 +145,59 @@ def journey_lag_bank(series: DataFrame, steps: Sequence[int] = LAG_STEPS) -> Dat
             .select(*JOURNEY_KEY, "metric", "stat", F.inline("_bank")))
 
 
+def _joined_frames(near: Column, far: Column, n_near: int, n_far: int) -> Column:
+    """Statistics of two adjacent frames as one; null if either lacks a value."""
+    n = float(n_near + n_far)
+    gap = far["mean"] - near["mean"]
+    return F.when(near.isNotNull() & far.isNotNull(), F.struct(
+        (near["mean"] * (n_near / n) + far["mean"] * (n_far / n)).alias("mean"),
+        (near["ss"] + far["ss"] + gap * gap * (n_near * n_far / n)).alias("ss"),
+        F.least(near["lo"], far["lo"]).alias("lo"), F.greatest(near["hi"], far["hi"]).alias("hi")))
+
+
 def journey_rolling_bank(series: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
     """Rolling mean, sample std, max and min over the journey and the ``window - 1`` before it.
 
     Null unless the frame holds ``window`` non-null values; a NaN in the frame
-    makes every statistic NaN.
+    makes every statistic NaN. Frames of 1, 2, 4, ... journeys are each joined
+    from two of half the length, and every window from those, so that the work
+    per journey grows with the logarithm of the window, not with its length.
     """
-    base = _series_window()
+    w = _series_window()
     v = F.col("value")
-    nan = F.lit(float("nan"))
+    sizes = [1 << i for i in range(max(windows).bit_length())]
+    df = series.withColumn("_f1", F.when(v.isNotNull(), F.struct(
+        v.alias("mean"), F.lit(0.0).alias("ss"), v.alias("lo"), v.alias("hi"))))
+    for half, size in zip(sizes, sizes[1:]):
+        df = (df.withColumn("_far", F.lag(f"_f{half}", half).over(w))
+              .withColumn(f"_f{size}", _joined_frames(F.col(f"_f{half}"), F.col("_far"), half, half)).drop("_far"))
+    lags, chains = {}, {}
+    for window in windows:
+        offset, chains[window] = 0, []
+        for size in (x for x in reversed(sizes) if window & x):
+            name = f"_f{size}_{offset}" if offset else f"_f{size}"
+            if offset:
+                lags[name] = F.lag(f"_f{size}", offset).over(w)
+            chains[window].append((name, size))
+            offset += size
+    df = df.withColumns(lags)
+    for step in range(1, max(len(c) for c in chains.values())):
+        # one step of every window at a time keeps the expressions small
+        df = df.withColumns({
+            f"_w{window}": _joined_frames(F.col(f"_w{window}" if step > 1 else chain[0][0]), F.col(chain[step][0]),
+                                          sum(size for _, size in chain[:step]), chain[step][1])
+            for window, chain in chains.items() if step < len(chain)})
+    nan, inf = F.lit(float("nan")), F.lit(float("inf"))
     structs = []
-    for size in windows:
-        frame = base.rowsBetween(1 - size, 0)
-        full = F.count(v).over(frame) == size
-        has_nan = F.max(F.isnan(v).cast("int")).over(frame) > 0
+    for window, chain in chains.items():
+        f = F.col(f"_w{window}" if len(chain) > 1 else chain[0][0])
+        has_nan = F.isnan(f["hi"])  # NaN counts as the largest value
+        std = F.sqrt(f["ss"] / float(window - 1)) if window > 1 else F.lit(None).cast("double")
         structs.append(F.struct(
-            F.lit(size).cast("int").alias("window"),
-            F.when(full, F.avg(v).over(frame)).alias("rolling_mean"),
-            F.when(full, F.stddev_samp(v).over(frame)).alias("rolling_std"),
-            F.when(full, F.max(v).over(frame)).alias("rolling_max"),
-            F.when(full, F.when(has_nan, nan).otherwise(F.min(v).over(frame))).alias("rolling_min")))
-    return (series.withColumn("_bank", F.array(*structs))
-            .select(*JOURNEY_KEY, "metric", "stat", F.inline("_bank")))
+            F.lit(window).cast("int").alias("window"), f["mean"].alias("rolling_mean"),
+            F.when(F.abs(f["mean"]) == inf, nan).otherwise(std).alias("rolling_std"),
+            f["hi"].alias("rolling_max"), F.when(has_nan, nan).otherwise(f["lo"]).alias("rolling_min")))
+    return df.select(*JOURNEY_KEY, "metric", "stat", F.inline(F.array(*structs)))
 
 
 def journey_pct_bank(series: DataFrame, steps: Sequence[int] = PCT_STEPS,

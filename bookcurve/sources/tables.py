@@ -70,6 +70,23 @@ FORECASTS_SCHEMA = T.StructType([
     T.StructField("final_seatcount", T.LongType()),
 ])
 
+# The snapshot feed as delivered, before validation: dates are still text.
+RAW_FEED_SCHEMA = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("doj", T.StringType()),
+    T.StructField("doi", T.StringType()),
+    T.StructField("srcid", T.LongType()),
+    T.StructField("destid", T.LongType()),
+    T.StructField("srcid_region", T.StringType()),
+    T.StructField("destid_region", T.StringType()),
+    T.StructField("srcid_tier", T.StringType()),
+    T.StructField("destid_tier", T.StringType()),
+    T.StructField("cumsum_seatcount", T.DoubleType()),
+    T.StructField("cumsum_searchcount", T.DoubleType()),
+    T.StructField("dbd", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "transactions": TRANSACTIONS_SCHEMA,
     "train": TRAIN_SCHEMA,
@@ -78,6 +95,7 @@ SCHEMAS = {
     "importance": IMPORTANCE_SCHEMA,
     "backtest_predictions": BACKTEST_PREDICTIONS_SCHEMA,
     "forecasts": FORECASTS_SCHEMA,
+    "raw_feed": RAW_FEED_SCHEMA,
 }
 
 
