@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookcurve.sources.tables import JOURNEY_KEY
@@ -100,3 +100,30 @@ def rmse_gate(preds: DataFrame, lab: DataFrame, target: float = RMSE_TARGET) ->
     return (rmse_by(labelled, ["model", "tier"])
             .select("model", "tier", F.col("rmse").alias("holdout_rmse"),
                     (F.col("rmse") > F.lit(target)).alias("above_target")))
+
+
+def member_errors(preds: DataFrame, lab: DataFrame, members: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per journey with a finite label and a finite prediction of every member: ``errors`` in member order."""
+    def finite(c: str) -> Column:
+        return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < float("inf"))
+
+    index = preds.sparkSession.createDataFrame([(i, *m) for i, m in enumerate(members)],
+                                               "member int, model string, tier string")
+    error = F.struct("member", (F.col("prediction") - F.col(LABEL)).alias("error"))
+    return (preds.where(finite("prediction")).join(F.broadcast(index), ["model", "tier"])
+            .dropDuplicates([*JOURNEY_KEY, "member"])
+            .join(lab.where(finite(LABEL)).dropDuplicates(JOURNEY_KEY), JOURNEY_KEY)
+            .groupBy(*JOURNEY_KEY).agg(F.sort_array(F.collect_list(error))["error"].alias("errors"))
+            .where(F.size("errors") == len(members)))
+
+
+def error_products(errors: DataFrame, width: int) -> tuple[int, list[list[float]]]:
+    """Number of journeys and the mean product of the errors of each pair of members."""
+    e = F.col("errors")
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    row = errors.agg(F.count(F.lit(1)), *[F.avg(e[i] * e[j]) for i, j in pairs]).first()
+    out = [[0.0] * width for _ in range(width)]
+    if row[0]:
+        for (i, j), mean in zip(pairs, row[1:]):
+            out[i][j] = out[j][i] = mean
+    return row[0], out

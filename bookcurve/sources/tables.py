@@ -108,12 +108,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Stands for an unquoted empty field while a CSV file is parsed; a quoted one is an empty text.
+CSV_NULL = "\ufdd0null\ufdd0"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of one input table (header row, ISO dates)."""
+    """Read a CSV export of one input table (header row, ISO dates, quotes doubled inside quotes).
+
+    A field that does not fit its type, such as a date that does not exist, and a
+    header other than the table's columns make the read fail. Texts may span lines,
+    so a file cannot be split: large exports should come as a folder of files.
+    """
     return (spark.read.schema(SCHEMAS[name])
-            .option("header", "true")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "FAILFAST")
+            .options(header=True, enforceSchema=False, multiLine=True, lineSep="\n", escape='"',
+                     nullValue=CSV_NULL, emptyValue="", dateFormat="yyyy-MM-dd", mode="FAILFAST")
             .csv(path))
 
 
