@@ -5,10 +5,7 @@ and a query is joined only with the cells around it. A query is settled once
 its k nearest candidates all lie within the radius the searched ring of cells
 guarantees; unsettled queries widen the ring in the next round. Points that
 share exact coordinates are cut to the first k in tie order first, since no
-query can need more of them. Approximate search in many dimensions uses
-a seeded random projection to a few dimensions followed by the exact grid
-search (or MLlib's bucketed random projection LSH where candidate buckets
-stay small).
+query can need more of them. For thousands of dimensions see ``context_search``.
 """
 
 from __future__ import annotations
@@ -118,44 +115,3 @@ def exact_knn(points: DataFrame, queries: DataFrame, dims: Sequence[str], label:
     for s in settled[1:]:
         out = out.unionByName(s)
     return out
-
-
-def random_projection(df: DataFrame, features: str, width: int, out_dims: int = 3, seed: int = 42,
-                      prefix: str = "_p") -> DataFrame:
-    """Project a vector column onto ``out_dims`` seeded Gaussian directions (``_p0`` ...).
-
-    Distances in the projection approximate distances in the full space
-    (Johnson-Lindenstrauss). The projection matrix is regenerated from the
-    seed inside each task, so nothing but the seed is shipped, and the work
-    is one NumPy matrix product per Arrow batch.
-    """
-    from pyspark.ml.functions import vector_to_array
-
-    cols = [c for c in df.columns if c != features]
-    out_schema = df.select(*cols).schema
-    from pyspark.sql import types as T
-    for i in range(out_dims):
-        out_schema = out_schema.add(T.StructField(f"{prefix}{i}", T.DoubleType()))
-
-    def project(batches):
-        import numpy as np
-        matrix = np.random.default_rng(seed).standard_normal((width, out_dims)) / np.sqrt(out_dims)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf.pop("_arr").to_numpy())
-            projected = x @ matrix
-            for i in range(out_dims):
-                pdf[f"{prefix}{i}"] = projected[:, i]
-            yield pdf
-
-    return df.select(*cols, vector_to_array(F.col(features)).alias("_arr")).mapInPandas(project, out_schema)
-
-
-def projected_knn(points: DataFrame, queries: DataFrame, features: str, width: int, label: str, k: int,
-                  out_dims: int = 3, seed: int = 42) -> DataFrame:
-    """Approximate k-NN: exact grid search in a seeded random projection of the features."""
-    dims = [f"_p{i}" for i in range(out_dims)]
-    p = random_projection(points.select(*ID, label, features), features, width, out_dims, seed)
-    q = random_projection(queries.select(*ID, features), features, width, out_dims, seed)
-    return exact_knn(p, q, dims, label, k)

@@ -12,15 +12,14 @@ large table; ``rounds_cap`` limits them for a trial run.
 from __future__ import annotations
 
 import logging
-import math
 
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookcurve.functions.columns import round_clip
 from bookcurve.models import boosting
-from bookcurve.operators import evaluation, selection, splits
+from bookcurve.models.matrix import slice_features
+from bookcurve.operators import evaluation, splits
 from bookcurve.plans.feature_store import feature_store, selected_names, tier_indices
 from bookcurve.session import run_folder
 from bookcurve.sources import sinks
@@ -40,11 +39,6 @@ def _labelled(store: DataFrame) -> DataFrame:
     return splits.with_split(store.where(F.col(LABEL).isNotNull()))
 
 
-def slice_features(df: DataFrame, indices: list[int]) -> DataFrame:
-    return VectorSlicer(inputCol="features", outputCol="x", indices=indices).transform(df) \
-        .drop("features").withColumnRenamed("x", "features")
-
-
 def _rmse(pred: DataFrame) -> float:
     value = pred.agg(evaluation.rmse_expr()).first()[0]
     return float("nan") if value is None else float(value)
