@@ -86,11 +86,6 @@ def cyclic_cos(x: Column, period: int) -> Column:
     return F.cos(F.lit(2 * CYCLE_PI) * x / F.lit(float(period)))
 
 
-def nan_aware_min(c: Column) -> Column:
-    """Aggregate minimum where any NaN makes the result NaN (Spark's min skips NaN)."""
-    return F.when(F.max(F.isnan(c).cast("int")) > 0, F.lit(float("nan"))).otherwise(F.min(c))
-
-
 def min_skip_nan(c: Column) -> Column:
     """Minimum over non-NaN values; NaN if only NaN values are present."""
     kept = F.min(F.when(~F.isnan(c), c))

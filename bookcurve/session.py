@@ -44,10 +44,3 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of one job below the work folder; never reused."""
     return f"{work_dir(spark)}/bookcurve/{job}/run-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() write below the shared work folder."""
-    path = f"{work_dir(spark)}/bookcurve/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path

@@ -53,15 +53,3 @@ def commit_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     else:
         writer.format(fmt).save(path)
     return path
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    path = latest_version(spark, table_dir)
-    if path is None:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.format(fmt).load(path)
