@@ -60,13 +60,15 @@ def linked_weak_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak ones of ``parts(row, start, place, end)`` that have a completing part in their scope.
 
     Parts meet in stretches of ``scope`` characters, so a long text with many parts is spread over many keys.
+    A part of any length counts in every stretch that it touches.
     """
     stretch = F.floor(F.col("start") / scope)
     needs = F.create_map(*[x for kind, others in COMPLETED_BY.items()
                            for x in (F.lit(KINDS.index(kind)), F.array(*[F.lit(KINDS.index(o)) for o in others]))])
     weak = parts.filter(F.col("place") >= len(STRONG)).withColumn(
         "stretch", F.explode(F.sequence(stretch - 1, F.floor(F.col("end") / scope) + 1)))
-    strong = (parts.filter(F.col("place") < len(STRONG)).withColumn("stretch", stretch)
+    strong = (parts.filter(F.col("place") < len(STRONG))
+              .withColumn("stretch", F.explode(F.sequence(stretch, F.floor(F.col("end") / scope))))
               .select("row", "stretch", *[F.col(c).alias(f"other_{c}") for c in ("start", "place", "end")]))
     near = (F.col("other_start") <= F.col("end") + scope) & (F.col("start") <= F.col("other_end") + scope)
     complete = F.array_contains(needs[F.col("place")], F.col("other_place"))

@@ -31,3 +31,12 @@ def test_weak_parts_need_a_partner(spark):
     got = sc.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, row int")).collect()
     kinds = sorted((r.id or 0, [sc.KINDS[s.place] for s in sorted(r.spans)]) for r in got)
     assert kinds == [(0, ["endpoint", "assign"]), (1, ["key", "access"]), (1, ["key", "access"]), (2, []), (3, ["access"]), (5, [])]
+
+
+def test_long_secrets_complete_what_follows_them(spark):
+    """The distance counts from the secret's end, wherever its start lies."""
+    cases = [(length, shift, gap) for length in (400, 800, 1600, 5000) for shift in (0, 60, 130, 210) for gap in (1, 499, 501)]
+    rows = [(i, f"{'. ' * shift}token={'aB3x' * (length // 4)}{' ' * gap}https://db.example.org/x")
+            for i, (length, shift, gap) in enumerate(cases)]
+    got = sc.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {cases[r.id]: len(r.spans) for r in got} == {case: 2 if case[2] <= 500 else 1 for case in cases}
