@@ -161,15 +161,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents that name their group: one of each group of near duplicates, columns unchanged.
+    """Exactly one row of each group of near duplicates, columns unchanged.
 
-    Where the same id is repeated within a group, one of its rows stays. Rows without an id stay only
-    if no row of their group has one.
+    The row with the group's smallest id stays; a row without an id stays only if no row of its group has
+    one. Ids need not be unique: a row is told from others with its id by a hash of its text.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words)
-    leaders = groups.select(F.col("component_id").alias("_leader")).distinct()
-    kept = docs.join(leaders, F.col(id_col).eqNullSafe(F.col("_leader")), "left_semi")
-    return kept.dropDuplicates([id_col])
+    row = F.xxhash64(F.col(id_col), F.col(text_col))
+    keyed = docs.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), row.alias("row"))
+                        .alias("key"), F.col(text_col).alias("text"))
+    leaders = (near_duplicate_groups(keyed, "key", "text", shingle_words).select("component_id").distinct()
+               .select(F.col("component_id.id").alias("_leader"), F.col("component_id.row").alias("_leader_row")))
+    kept = docs.withColumn("_row", row).join(
+        leaders, F.col(id_col).eqNullSafe(F.col("_leader")) & (F.col("_row") == F.col("_leader_row")), "left_semi")
+    return kept.dropDuplicates([id_col, "_row"]).drop("_row")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

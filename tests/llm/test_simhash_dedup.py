@@ -87,3 +87,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 7, 8]
     assert sh.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_per_group_without_unique_ids(spark):
+    """Different texts all stay, also without an id or under the same one; copies leave one row."""
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("red", "green", "blue", "grey", "pink")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (4, texts[3]),
+            (5, texts[4]), (4, texts[4]), (None, texts[4])]
+    kept = sh.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [None, None, 4, 4, 4]))
