@@ -38,8 +38,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_ranks(path: str) -> dict[bytes, int]:
-    """Tokens of a byte-level BPE file of the ``tokenizers`` library, as bytes with their ids.
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Tokens of a byte-level BPE file of the ``tokenizers`` library, as bytes with their ids, and its added tokens.
 
     Such files write each byte as a printable character: printable Latin-1 bytes as themselves, the
     others as the characters from code point 256 on.
@@ -49,8 +49,8 @@ def byte_ranks(path: str) -> dict[bytes, int]:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
     of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in content["added_tokens"]}
-    return {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
+    return {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}, added
 
 
 def differencing(sizes: list[int], k: int) -> list[list[int]]:
@@ -118,18 +118,20 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
 
     A document is its token ids and an end id; every id lies in exactly one piece, and the pieces of a
     window leave no gap. ``ids`` holds the piece's token ids unless ``with_ids`` is false; their CRC-32
-    is over little-endian unsigned 32-bit ids. Strings that look like special tokens are ordinary text.
+    is over little-endian unsigned 32-bit ids. The vocabulary's added tokens, such as ``<|endoftext|>``, get
+    their own ids where they stand in a text.
     A null or empty text is the end id alone. Repeated rows and null ids are packed like others.
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR; only the driver reads it.
     """
     spark = docs.sparkSession
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    shared = spark.sparkContext.broadcast(byte_ranks(path))
+    shared = spark.sparkContext.broadcast(read_vocabulary(path))
     narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     id_type = narrow.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        ranks, added = shared.value
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         arrow_id, rows = None, []
 
         def documents() -> Iterator[tuple]:
@@ -139,7 +141,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
                 for start in range(0, len(batch), 256):
                     part = batch.slice(start, 256)
                     for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                        yield doc_id, np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
+                        yield doc_id, np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
 
         def table() -> pa.RecordBatch:
             columns = list(zip(*rows))

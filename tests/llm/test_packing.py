@@ -53,11 +53,16 @@ def test_overfull_windows_are_cut():
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, 0), (1, None, 0), (None, "", 1), (5, "word " * 30000, 2), (6, "<|endoftext|> ü\U0001f600", 3)]
+    rows = [(1, None, 0), (1, None, 0), (None, "", 1), (5, "word " * 30000, 2), (6, "<|endoftext|> ü\U0001f600", 3),
+            (7, "a <|endoftext|> b  <|endoftext|><|endoftext|>\n <|endoftext |>", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset int").coalesce(1)
     packed = pk.pack_documents(docs).collect()
     check_windows(packed, pk.CAPACITY)
     assert sum(r.length for r in packed if r.doc_id == 1) == 2
     assert sum(r.length for r in packed if r.doc_id is None) == 1
-    assert 50256 not in [i for r in packed for i in r.ids]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], pk.TOKENIZER_FILE))
+    pieces = sorted((r for r in packed if r.doc_id in (6, 7)), key=lambda r: (r.doc_id, r.start))
+    wanted = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for _, text, _ in rows[4:]]
+    assert [i for r in pieces for i in r.ids] == sum(wanted, [])
+    assert [ids.count(50256) for ids in wanted] == [1, 3]
     assert pk.pack_documents(docs.limit(0)).count() == 0
