@@ -34,3 +34,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == 5
     assert qc.keep_good_documents(docs, labels.limit(0)).count() == 5
     assert qc.keep_good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_toxic_documents_go(spark, mid_dir):
+    """Held-out documents with words that only toxic ones have are dropped, others stay."""
+    docs, labels = read_table(spark, mid_dir, "documents"), read_table(spark, mid_dir, "labels").cache()
+    kept = {r.doc_id for r in qc.keep_good_documents(docs, labels.filter("doc_id % 3 <> 0")).select("doc_id").collect()}
+    held = labels.filter("doc_id % 3 = 0 and quality = 1").collect()
+    toxic, others = ([r.doc_id in kept for r in held if r.toxic == x] for x in (1, 0))
+    assert np.mean(toxic) < 0.4 and np.mean(others) > 0.95
