@@ -12,7 +12,6 @@ more are deleted from the later documents. The first copy of every line stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,11 @@ PHRASE_WORDS = 12
 RUN_WORDS = 24
 #: Words on either side of a fingerprint within which the next one of the same run begins.
 REACH = RUN_WORDS - PHRASE_WORDS
-LINE_END = re.compile(rb"\n+|[.!?,;:]+[ \t]+")
+#: Kinds of bytes: line breaks, blanks, other white space and marks; a mark and the blanks after it end a line.
+KINDS = np.zeros(256, np.uint8)
+for number, group in enumerate((b"\n", b" \t", b"\r\x0b\x0c", b".!?,;:"), start=1):
+    KINDS[list(group)] = number
+BREAK, BLANK, WHITE, MARK = 1, 2, 3, 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,23 +41,32 @@ class Lines:
     """The lines of some texts: their hashes, running word counts and phrases."""
 
     def __init__(self, texts: list[bytes]):
-        hashes, words, self.cuts, first = [], [], [], [0]
-        for text in texts:
-            cuts = [0, *(m.end() for m in LINE_END.finditer(text))]
-            if cuts[-1] < len(text):
-                cuts.append(len(text))
-            for a, b in zip(cuts, cuts[1:]):
-                line = text[a:b]
-                hashes.append(xxhash.xxh3_64_intdigest(line.strip()))
-                words.append(len(line.split()))
-            self.cuts.append(cuts)
-            first.append(len(words))
-        self.hashes = np.array(hashes, np.uint64)
+        whole = b"\0".join([*texts, b""])
+        ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64) - 1
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        kinds = KINDS[np.frombuffer(whole, np.uint8)]
+        white = (kinds > 0) & (kinds < MARK)
+        white[ends] = True
+        first_letters = np.flatnonzero(~white & np.concatenate(([True], white[:-1])))
+        last_letters = np.flatnonzero(~white[:-1] & white[1:])
+        breaks, blanks = kinds == BREAK, np.concatenate(([False], kinds == BLANK))
+        runs = np.flatnonzero(blanks[1:] & ~blanks[:-1]), np.flatnonzero(blanks[1:-1] & ~blanks[2:]) + 1
+        cut = np.concatenate(([False], breaks[:-1] & ~breaks[1:]))
+        for places in (starts, ends, runs[1][(kinds[runs[0] - 1] == MARK) & (runs[0] > 0)]):
+            cut[places] = True
+        cuts = np.flatnonzero(cut)
+        cut[ends] = False
+        inside = np.flatnonzero(cut[cuts[:-1]])
+        self.begin, self.finish = cuts[inside], cuts[inside + 1]
+        word, next_word = np.searchsorted(first_letters, self.begin), np.searchsorted(first_letters, self.finish)
+        filled = np.flatnonzero(next_word > word)
+        self.hashes = np.full(len(inside), xxhash.xxh3_64_intdigest(b""), np.uint64)
+        self.hashes[filled] = [xxhash.xxh3_64_intdigest(whole[i:j]) for i, j in zip(
+            first_letters[word[filled]].tolist(), (last_letters[next_word[filled] - 1] + 1).tolist())]
         self.short = self.hashes.astype("<u4")
-        self.words = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
-        sizes = np.diff(first)
-        self.start, self.end = np.repeat(first[:-1], sizes), np.repeat(first[1:], sizes)
-        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.words = np.concatenate(([0], np.cumsum(next_word - word)))
+        self.text = np.searchsorted(starts, self.begin, "right") - 1
+        self.start, self.end = np.searchsorted(self.text, self.text), np.searchsorted(self.text, self.text, "right")
         #: The line after the phrase that begins with each line.
         self.phrase_end = np.searchsorted(self.words, self.words[:-1] + PHRASE_WORDS)
 
@@ -88,12 +100,19 @@ class Lines:
 
 
 def without_runs(text: bytes, matches: list[dict]) -> tuple[bytes, int]:
-    """The text without its repeated runs, and the number of words removed."""
+    """The text without its repeated runs, and the number of words removed.
+
+    Matches found in another text of the same id carry that text's checksum and are left out.
+    """
+    own = xxhash.xxh32_intdigest(text)
+    matches = [match for match in matches if match["place"] & 0xFFFFFFFF == own]
+    if not matches:
+        return text, 0
     lines = Lines([text])
     size, short = len(lines.short), lines.short.tolist()
     repeated = np.zeros(size, bool)
     for match in matches:
-        first = match["line"]
+        first = match["place"] >> 32
         end = int(lines.phrase_end[first])
         for known in np.frombuffer(match["before"], "<u4")[::-1].tolist():
             if not first or short[first - 1] != known:
@@ -109,30 +128,35 @@ def without_runs(text: bytes, matches: list[dict]) -> tuple[bytes, int]:
     for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
         count = int(lines.words[end] - lines.words[first])
         if count >= RUN_WORDS:
-            kept.append(text[at:lines.cuts[0][first]])
-            at, removed = lines.cuts[0][end], removed + count
+            kept.append(text[at:lines.begin[first]])
+            at, removed = lines.finish[end - 1], removed + count
     return b"".join([*kept, text[at:]]), removed
 
 
 def _fingerprint_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(print, id, line, before, after)`` for the chosen phrases of all documents that have an id."""
+    """``(print, id, place, before, after)`` for the chosen phrases of all documents that have an id.
+
+    ``place`` is the line's number, followed by a 32-bit checksum of the text, since texts can share an id.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                lines = Lines(part.column(1).to_pylist())
+                texts = part.column(1).to_pylist()
+                lines = Lines(texts)
                 at, phrase = lines.fingerprints()
                 before, after = lines.around(at)
                 own = lines.text[at]
+                checksums = np.array([xxhash.xxh32_intdigest(text) for text in texts], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(phrase.view(np.int64)), part.column(0).take(pa.array(own)),
-                     pa.array((at - lines.start[at]).astype(np.int32)), pa.array(before, pa.binary()),
-                     pa.array(after, pa.binary())], ["print", "id", "line", "before", "after"])
+                     pa.array((at - lines.start[at] << 32) + checksums[own]), pa.array(before, pa.binary()),
+                     pa.array(after, pa.binary())], ["print", "id", "place", "before", "after"])
 
     narrow = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
               .filter("id is not null and text is not null"))
     id_type = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(run, f"print long, id {id_type}, line int, before binary, after binary")
+    return narrow.mapInArrow(run, f"print long, id {id_type}, place long, before binary, after binary")
 
 
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -145,11 +169,11 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same position. An empty table gives an empty result.
     """
     prints = _fingerprint_rows(docs, id_col, text_col)
-    first = (prints.groupBy("print").agg(F.min(F.struct("id", "line", "before", "after")).alias("first"),
+    first = (prints.groupBy("print").agg(F.min(F.struct("id", "place", "before", "after")).alias("first"),
                                          F.count("*").alias("n")).filter("n > 1").drop("n"))
-    later = (prints.select("print", "id", "line").join(first, "print")
-             .filter("id <> first.id or line <> first.line")
-             .groupBy("id").agg(F.collect_list(F.struct("line", "first.before", "first.after")).alias("matches")))
+    later = (prints.select("print", "id", "place").join(first, "print")
+             .filter("id <> first.id or place <> first.place")
+             .groupBy("id").agg(F.collect_list(F.struct("place", "first.before", "first.after")).alias("matches")))
     rows = (docs.select(other_columns(docs, text_col).alias("others"), F.col(id_col).alias("key"),
                         F.col(text_col).cast("binary").alias("text"))
             .join(later, F.col("key") == F.col("id"), "left").select("others", "text", "matches"))

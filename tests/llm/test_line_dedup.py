@@ -1,6 +1,10 @@
 """Repeated passages go, first copies and everything else stay."""
 
 import random
+import re
+
+import numpy as np
+import xxhash
 
 from bookcurve.llm import line_dedup as ld
 from bookcurve.llm.tables import read_table
@@ -55,3 +59,27 @@ def test_odd_rows(spark):
     assert got == sorted([(0, len(long), "d"), (1, len(long), "a"), (1, len(long), "a"), (2, 0, "b"), (3, None, None),
                           (4, 0, "c"), (5, 12, "e"), (6, 12, "e"), (7, 121, "f")], key=lambda r: (r[0], str(r[1])))
     assert ld.remove_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id(spark):
+    """Each text loses its own repeats only, and a text that stands nowhere else stays whole."""
+    rng = random.Random(4)
+    passage, unique, other = (" ".join(sentences(rng, n)) for n in (12, 40, 15))
+    rows = [(1, passage), (2, f"{other} {passage}"), (2, unique), (2, "Short one."), (3, unique[:30])]
+    got = sorted((r.doc_id, r.text) for r in ld.remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == sorted([(1, passage), (2, f"{other} "), (2, unique), (2, "Short one."), (3, unique[:30])])
+
+
+def test_lines_equal_a_plain_split():
+    """Line ends by a regular expression, words by bytes.split."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("ab .,\n\t\r\0", k=rng.randrange(60))).encode() for _ in range(400)] + [b"", b" ", b"a. ", b"\n"]
+    lines = ld.Lines(texts)
+    for k, text in enumerate(texts):
+        cuts = [0, *(m.end() for m in re.finditer(rb"\n+|[.!?,;:]+[ \t]+", text))]
+        cuts += [len(text)] * (cuts[-1] < len(text))
+        own = lines.text == k
+        base = sum(len(t) + 1 for t in texts[:k])
+        assert list(zip(lines.begin[own] - base, lines.finish[own] - base)) == list(zip(cuts, cuts[1:]))
+        assert np.diff(lines.words)[own].tolist() == [len(text[a:b].split()) for a, b in zip(cuts, cuts[1:])]
+        assert lines.hashes[own].tolist() == [xxhash.xxh3_64_intdigest(text[a:b].strip()) for a, b in zip(cuts, cuts[1:])]
