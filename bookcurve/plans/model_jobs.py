@@ -5,20 +5,23 @@ it into tiers. Labels are the journeys' non-null final seat counts; the time
 split puts journeys before M - 120 days in train, M - 120 to M - 60 in
 validation and from M - 60 on in the holdout, M being the latest labelled date.
 
-Each profile runs its full number of boosting rounds, which takes hours on a
-large table; ``rounds_cap`` limits them for a trial run.
+Each profile runs its full number of boosting rounds; a trial run can pass a
+profile with fewer.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookcurve.functions.columns import round_clip
 from bookcurve.models import boosting
-from bookcurve.models.matrix import slice_features
+from bookcurve.models.boosting import Profile
 from bookcurve.operators import evaluation, splits
 from bookcurve.plans.feature_store import feature_store, selected_names, tier_indices
 from bookcurve.session import run_folder
@@ -35,8 +38,11 @@ def _store(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
     return names, feature_store(spark, data_dir, names)
 
 
-def _labelled(store: DataFrame) -> DataFrame:
-    return splits.with_split(store.where(F.col(LABEL).isNotNull()))
+def _binned(spark: SparkSession, store: DataFrame, profile: Profile, out_dir: str) -> tuple[DataFrame, list[np.ndarray]]:
+    """The store's rows as bin numbers for one profile, written once, and the bin edges of the labelled ones."""
+    edges = boosting.bin_edges(store.where(F.col(LABEL).isNotNull()), profile.bins)
+    path = sinks.table_store.commit_version(boosting.with_bins(store, edges), f"{out_dir}/bins_{profile.name}")
+    return spark.read.parquet(path), edges
 
 
 def _rmse(pred: DataFrame) -> float:
@@ -44,14 +50,12 @@ def _rmse(pred: DataFrame) -> float:
     return float("nan") if value is None else float(value)
 
 
-def _importances(spark: SparkSession, model, names: list[str], indices: list[int]) -> DataFrame:
-    weights = model.featureImportances.toArray().tolist()
-    rows = [(names[i], float(w)) for i, w in zip(indices, weights)]
-    return spark.createDataFrame(rows, "feature string, importance double")
+def _importances(spark: SparkSession, model: boosting.Model, names: list[str], indices: list[int]) -> DataFrame:
+    gains = model.importances()
+    return spark.createDataFrame([(names[i], float(gains[i])) for i in indices], "feature string, importance double")
 
 
-def fit_holdout(spark: SparkSession, data_dir: str, profile_name: str,
-                rounds_cap: int | None = None) -> DataFrame:
+def fit_holdout(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
     """Fit one profile on labelled journeys before the holdout; predict the holdout journeys.
 
     Uses the 6,000-name tree tier. Records the parameters and holdout RMSE and
@@ -59,17 +63,16 @@ def fit_holdout(spark: SparkSession, data_dir: str, profile_name: str,
     """
     names, store = _store(spark, data_dir)
     indices = tier_indices(spark, data_dir, names, "trees")["6K"]
-    data = slice_features(_labelled(store), indices)
-    fitting = data.where(F.col("split") != "holdout")
-    holdout = data.where(F.col("split") == "holdout")
-    profile = boosting.PROFILES[profile_name]
-    model = boosting.fit(fitting, profile, rounds_cap)
-    pred = model.transform(holdout).select(*JOURNEY_KEY, LABEL, "prediction")
-    out_dir = run_folder(spark, f"train_{profile_name}")
-    baseline = fitting.agg(F.avg(LABEL)).first()[0]
-    record = {"model": profile_name, "tier": "6K", "n_features": len(indices),
-              "params": boosting.describe(profile, rounds_cap), "holdout_rmse": _rmse(pred),
-              "mean_label_rmse": _rmse(holdout.select(LABEL, F.lit(baseline).alias("prediction")))}
+    out_dir = run_folder(spark, f"train_{profile.name}")
+    rows, edges = _binned(spark, store, profile, out_dir)
+    data = splits.with_split(rows.where(F.col(LABEL).isNotNull()))
+    fitting, holdout = data.where(F.col("split") != "holdout"), data.where(F.col("split") == "holdout")
+    model = boosting.fit(fitting, edges, profile, indices)
+    path = sinks.table_store.commit_version(
+        holdout.select(*JOURNEY_KEY, LABEL, model.prediction().alias("prediction")), f"{out_dir}/predictions")
+    pred = spark.read.parquet(path)
+    record = {"model": profile.name, "tier": "6K", "n_features": len(indices), "params": boosting.describe(profile),
+              "holdout_rmse": _rmse(pred), "mean_label_rmse": _rmse(holdout.select(LABEL, F.lit(model.base).alias("prediction")))}
     sinks.write_experiments(spark, [record], out_dir, "experiment")
     sinks.write_importances(_importances(spark, model, names, indices), out_dir, "importance")
     log.info("holdout fit %s", record)
@@ -78,50 +81,45 @@ def fit_holdout(spark: SparkSession, data_dir: str, profile_name: str,
 
 def train_boosted_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf-wise profile fitted before the holdout, predicting each holdout journey."""
-    return fit_holdout(spark, data_dir, "leafwise")
+    return fit_holdout(spark, data_dir, boosting.PROFILES["leafwise"])
 
 
 def train_boosted_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-wise profile fitted before the holdout, predicting each holdout journey."""
-    return fit_holdout(spark, data_dir, "depthwise")
+    return fit_holdout(spark, data_dir, boosting.PROFILES["depthwise"])
 
 
 def train_boosted_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symmetric-tree profile fitted before the holdout, predicting each holdout journey."""
-    return fit_holdout(spark, data_dir, "symmetric")
+    return fit_holdout(spark, data_dir, boosting.PROFILES["symmetric"])
 
 
-def backtest_grid(spark: SparkSession, data_dir: str, profiles=tuple(boosting.PROFILES),
-                  rounds_cap: int | None = None) -> DataFrame:
+def backtest_grid(spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = tuple(boosting.PROFILES.values())) -> DataFrame:
     """Backtest each profile on each tree tier: fit train -> score validation, refit train + validation -> holdout.
 
-    Every experiment is recorded with its parameters and scores, and the
-    summary of all experiments is saved. The driver loop runs one fit at a
-    time; each fit is a distributed MLlib job over the cached tier matrix.
+    The data is binned once per profile; a tier is a choice of its columns. Every experiment is recorded with its
+    parameters and scores, and the summary of all experiments is saved.
     """
     names, store = _store(spark, data_dir)
     tiers = tier_indices(spark, data_dir, names, "trees")
-    labelled = _labelled(store).cache()
     out_dir = run_folder(spark, "boosted_backtest_grid")
-    records, rows = [], []
-    for tier, indices in tiers.items():
-        data = slice_features(labelled, indices)
-        train = data.where(F.col("split") == "train")
-        val = data.where(F.col("split") == "validation")
-        both = data.where(F.col("split") != "holdout")
-        holdout = data.where(F.col("split") == "holdout")
-        for name in profiles:
-            profile = boosting.PROFILES[name]
-            val_rmse = _rmse(boosting.fit(train, profile, rounds_cap).transform(val))
-            holdout_rmse = _rmse(boosting.fit(both, profile, rounds_cap).transform(holdout))
-            records.append({"model": name, "tier": tier, "n_features": len(indices),
-                            "params": boosting.describe(profile, rounds_cap),
-                            "val_rmse": val_rmse, "holdout_rmse": holdout_rmse})
-            rows.append((name, tier, len(indices), val_rmse, holdout_rmse))
-    labelled.unpersist()
+    records = []
+    for profile in profiles:
+        rows, edges = _binned(spark, store, profile, out_dir)
+        data = splits.with_split(rows.where(F.col(LABEL).isNotNull()))
+        for tier, indices in tiers.items():
+            scores = {}
+            for window, known in (("validation", ["train"]), ("holdout", ["train", "validation"])):
+                model = boosting.fit(data.where(F.col("split").isin(known)), edges, profile, indices)
+                scored = data.where(F.col("split") == window).select(LABEL, model.prediction().alias("prediction"))
+                scores[window] = _rmse(scored)
+            records.append({"model": profile.name, "tier": tier, "n_features": len(indices),
+                            "params": boosting.describe(profile),
+                            "val_rmse": scores["validation"], "holdout_rmse": scores["holdout"]})
     sinks.write_experiments(spark, records, out_dir, "experiments")
-    summary = spark.createDataFrame(
-        rows, "model string, tier string, n_features long, val_rmse double, holdout_rmse double")
+    columns = ["model", "tier", "n_features", "val_rmse", "holdout_rmse"]
+    summary = spark.createDataFrame([[r[c] for c in columns] for r in records],
+                                    "model string, tier string, n_features long, val_rmse double, holdout_rmse double")
     summary_path = sinks.table_store.commit_version(summary, f"{out_dir}/summary")
     return spark.read.parquet(summary_path)
 
@@ -131,8 +129,8 @@ def boosted_backtest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_grid(spark, data_dir)
 
 
-def refit_submission(spark: SparkSession, data_dir: str, profiles=tuple(boosting.PROFILES),
-                     rounds_cap: int | None = None, version: str = "trees_mean") -> DataFrame:
+def refit_submission(spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = tuple(boosting.PROFILES.values()),
+                     version: str = "trees_mean") -> DataFrame:
     """Refit every (profile, tier) on all labelled journeys and forecast each journey to forecast.
 
     The forecast is the mean of the models' predictions, rounded half to even
@@ -141,23 +139,20 @@ def refit_submission(spark: SparkSession, data_dir: str, profiles=tuple(boosting
     """
     names, store = _store(spark, data_dir)
     tiers = tier_indices(spark, data_dir, names, "trees")
-    labelled = store.where(F.col(LABEL).isNotNull())
-    to_forecast = store.where(F.col("route_key").isNotNull())
     out_dir = run_folder(spark, "refit_submission")
-    preds = None
-    n_models = 0
-    for tier, indices in tiers.items():
-        train = slice_features(labelled, indices)
-        target = slice_features(to_forecast, indices)
-        for name in profiles:
-            model = boosting.fit(train, boosting.PROFILES[name], rounds_cap)
-            sinks.write_importances(_importances(spark, model, names, indices), out_dir,
-                                    f"importance_{name}_{tier}")
-            p = model.transform(target).select("route_key", F.col("prediction").alias(f"p{n_models}"))
-            preds = p if preds is None else preds.join(p, "route_key")
-            n_models += 1
-    mean = sum(F.col(f"p{i}") for i in range(n_models)) / F.lit(float(n_models))
-    submission = preds.select("route_key", round_clip(mean).alias("final_seatcount"))
+    forecasts = []
+    for profile in profiles:
+        rows, edges = _binned(spark, store, profile, out_dir)
+        target = rows.where(F.col("route_key").isNotNull())
+        for tier, indices in tiers.items():
+            model = boosting.fit(rows, edges, profile, indices)
+            name = f"{profile.name}_{tier}"
+            sinks.write_importances(_importances(spark, model, names, indices), out_dir, f"importance_{name}")
+            path = sinks.table_store.commit_version(
+                target.select("route_key", model.prediction().alias("prediction")), f"{out_dir}/forecast_{name}")
+            forecasts.append(spark.read.parquet(path))
+    submission = (reduce(DataFrame.unionByName, forecasts).groupBy("route_key")
+                  .agg(round_clip(F.avg("prediction")).alias("final_seatcount")))
     zeros = spark.createDataFrame([(n, 0.0) for n in names], "feature string, importance double")
     sinks.write_importances(zeros, out_dir, "importance_mean_ensemble")
     path = sinks.write_submission(submission, out_dir, version)
