@@ -7,10 +7,12 @@ match of at least ``window`` words, or one that covers a whole shorter item, is
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,10 +170,11 @@ def find_item_text(docs: DataFrame, items: DataFrame, text_col: str = "text", it
                        F.col(text_col).cast("binary").alias("text"), F.lit(0).alias("n_words"),
                        F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
     for automaton in _automata(items, item_id_col, item_text_col, window):
-        shared = spark.sparkContext.broadcast(automaton)
+        # pickled with its class, which executors don't have
+        shared = spark.sparkContext.broadcast(cloudpickle.dumps(automaton))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            automaton = shared.value
+            automaton = pickle.loads(shared.value)
             for batch in batches:
                 counts, spans, items = [], [], []
                 earlier = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())

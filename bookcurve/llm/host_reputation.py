@@ -19,8 +19,22 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 LEAST_RATE = 0.5
 #: Standard deviations between the posterior mean and the upper bound.
 BOUND_WIDTH = 1.645
-#: The last label, or two labels such as ``co.uk``.
-SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
+#: Suffixes under which anyone can register: second levels of country domains, and hosts of users' own sites. Under all
+#: others, the last label is the suffix.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "ltd", "me", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
+SHARED_HOSTS = ("blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "vercel.app",
+                "web.app", "wordpress.com")
+
+
+def registered_domain(host: Column, second_levels: tuple[str, ...] = SECOND_LEVELS,
+                      shared_hosts: tuple[str, ...] = SHARED_HOSTS) -> tuple[Column, Column]:
+    """A host's registered domain and public suffix; port and final dot don't count, and an IP address is its own domain."""
+    shared = "|".join(name.replace(".", r"\.") for name in shared_hosts)
+    suffix = rf"(?:(?<![^.])(?:{'|'.join(second_levels)})\.[a-z]{{2}}|(?<![^.])(?:{shared})|[^.]+)$"
+    name = F.regexp_replace(host, r"\.?(?::[0-9]*)?$", "")
+    address = name.rlike(r"^(?:[0-9]+\.){3}[0-9]+$|^\[")
+    return (F.when(address, name).otherwise(F.regexp_extract(name, r"(?:[^.]+\.)?" + suffix, 0)),
+            F.when(address, "").otherwise(F.regexp_extract(name, suffix, 0)))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -69,10 +83,10 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     Returns ``host``, ``n`` labelled pages, ``good`` ones, the posterior ``rate`` and its upper ``bound``.
     Hosts without labelled pages take their domain's rate. Null outcomes count as missing.
     """
+    domain, suffix = registered_domain(F.col("host"))
     hosts = materialize(pages.join(outcomes.filter("good is not null"), "id", "left").groupBy("host")
                         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-                        .withColumn("suffix", F.regexp_extract("host", SUFFIX, 0))
-                        .withColumn("domain", F.regexp_extract("host", r"(?:[^.]+\.)?" + SUFFIX, 0)), "reputation")
+                        .withColumns({"domain": domain, "suffix": suffix}), "reputation")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     rated = _shrink(hosts, _shrink(domains, _shrink(suffixes, None, ""), "suffix"), "domain")
@@ -85,7 +99,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, id_col: str = "page_id", u
     """Host, path, rule and verdict of every page, with its host's reputation.
 
     Null URLs and URLs without ``://`` have an empty host and path and share one reputation. Repeated rows
-    and null ids stay. Without outcomes nothing is blocked but by rule. An empty table gives an empty result.
+    and null ids stay; other columns are ignored. Without outcomes nothing is blocked but by rule. An empty table gives an empty result.
     """
     host, path = url_parts(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))

@@ -24,16 +24,30 @@ from bookcurve.llm.tables import read_table
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 COLLISION = 0.999
-#: Short notices by SPDX identifier.
+#: Notices by SPDX identifier: short ones, and passages of the license texts and of their usual file headers.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "AGPL-3.0": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"],
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
+    "GPL-2.0": "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+               "either version 2 of the License",
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License"],
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted",
+    "LGPL-3.0": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License",
+    "MIT": ["Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction"],
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
@@ -79,7 +93,12 @@ def needed_pairs(notices: list[list[str]]) -> list[tuple[str, str]]:
     return sorted(pairs)
 
 
-def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str = "doc_id",
+def notice_texts(notices: dict[str, str | list[str]]) -> list[tuple[str, str]]:
+    """``(identifier, text)`` for every notice."""
+    return [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+
+
+def find_notices(docs: DataFrame, notices: dict[str, str | list[str]] = NOTICES, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(id, license, containment, first_word, found)`` for each notice that a document contains.
 
@@ -87,14 +106,14 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str
     matching windows. Notices need five words at least. Null, empty and short texts contain none; rows that
     repeat an id are counted together. An empty table gives an empty result.
     """
-    words = {name: re.findall(r"[^\W_]+", text.lower()) for name, text in notices.items()}
-    lengths = sorted({len(w) - SHINGLE_WORDS + 1 for w in words.values()})
+    words = [(name, re.findall(r"[^\W_]+", text.lower())) for name, text in notice_texts(notices)]
+    lengths = sorted({len(w) - SHINGLE_WORDS + 1 for _, w in words})
     if lengths[0] < 1:
         raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
-    marks = needed_pairs(list(words.values()))
+    marks = needed_pairs([w for _, w in words])
     one = docs.sparkSession.range(1)
     known = one.select(F.inline(F.array(*[F.struct(F.lit(n).alias("license"), _shingles(F.array(*map(F.lit, w))).alias("wanted"))
-                                          for n, w in words.items()])))
+                                          for n, w in words])))
     plans = {n: window_plan(n) for n in lengths}
     most = max(bands for _, _, bands in plans.values())
     signatures = known.select("license", "wanted", F.size("wanted").alias("length"), 

@@ -23,19 +23,21 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
 
     ``rendered_role`` is ``assistant`` for the participant's own turns and ``user`` for others, who keep
     their name in the header. ``target_start`` and ``target_length`` give the learnt characters of
-    ``segment``: the own text and its end mark, else none. A null role is a speaker called ``unknown``; a
+    ``segment``: the own text and its end mark, else none. Marks inside texts and names are broken up by a blank, so
+    that no text can pose as another turn. A null role is a speaker called ``unknown``; a
     null text is empty; turns without a conversation id form one conversation. Repeated rows stay and tied
-    turns keep the same ``turn``. A conversation of scene turns alone has no perspective and no rows.
+    turns keep the same ``turn``. Other columns are ignored, and an empty table gives an empty result. A conversation of scene turns alone has no perspective and no rows.
     """
     rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
                         F.coalesce(F.col(role), F.lit(UNKNOWN)).alias("speaker"),
-                        F.coalesce(F.col(text), F.lit("")).alias("content"))
+                        F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("content"))
     scene = F.col("speaker").isin(*scene_roles)
     seats = (rows.filter(~scene).select(F.col("conversation").alias("seat"), F.col("speaker").alias("perspective"))
              .distinct())
     own = F.col("speaker") == F.col("perspective")
     rendered = F.when(scene, F.col("speaker")).when(own, "assistant").otherwise("user")
-    header = F.concat(F.lit("<|"), rendered, F.when(scene | own, "").otherwise(F.concat(F.lit(" name="), "speaker")),
+    name = F.regexp_replace(F.regexp_replace("speaker", r"\s+", " "), r"<\||\|>", "| ")
+    header = F.concat(F.lit("<|"), rendered, F.when(scene | own, "").otherwise(F.concat(F.lit(" name="), name)),
                       F.lit("|>\n"))
     return (rows.join(seats, F.col("conversation").eqNullSafe(F.col("seat")))
             .select("conversation", "perspective", "turn", "speaker", rendered.alias("rendered_role"),

@@ -171,9 +171,10 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         .alias("key"), F.col(text_col).alias("text"))
     leaders = (near_duplicate_groups(keyed, "key", "text", shingle_words).select("component_id").distinct()
                .select(F.col("component_id.id").alias("_leader"), F.col("component_id.row").alias("_leader_row")))
-    kept = docs.withColumn("_row", row).join(
-        leaders, F.col(id_col).eqNullSafe(F.col("_leader")) & (F.col("_row") == F.col("_leader_row")), "left_semi")
-    return kept.dropDuplicates([id_col, "_row"]).drop("_row")
+    # the input's columns travel in one struct, where their names can't clash
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(id_col).alias("id"), row.alias("row"))
+    kept = held.join(leaders, F.col("id").eqNullSafe(F.col("_leader")) & (F.col("row") == F.col("_leader_row")), "left_semi")
+    return kept.dropDuplicates(["id", "row"]).select("document.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

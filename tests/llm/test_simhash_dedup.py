@@ -96,3 +96,9 @@ def test_one_row_per_group_without_unique_ids(spark):
             (5, texts[4]), (4, texts[4]), (None, texts[4])]
     kept = sh.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [None, None, 4, 4, 4]))
+
+
+def test_any_other_columns_stay(spark):
+    rows = [(1, "a b c d", 5, "p", 0), (2, "a b c d", 6, "q", 1), (3, "e f g h", 7, "r", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int, _leader string, document int")
+    assert sorted(tuple(r) for r in sh.keep_one_per_group(docs).collect()) == [rows[0], rows[2]]
