@@ -90,6 +90,15 @@ class Lines:
         chosen = np.unique(best)
         return at[chosen], phrase[chosen]
 
+    def phrase(self, first: int) -> int | None:
+        """Hash of the phrase that begins with a line, as a signed number; None where no phrase does."""
+        if first >= len(self.hashes) or self.phrase_end[first] > self.end[first]:
+            return None
+        value = self.hashes[first:first + 1].copy()
+        for other in self.hashes[first + 1:self.phrase_end[first]]:
+            value = value * MULTIPLIER + other
+        return int(value.view(np.int64)[0])
+
     def around(self, at: np.ndarray) -> tuple[list[bytes], list[bytes]]:
         """Short hashes of the lines before and after phrases, as far as the next fingerprint can be."""
         ends, packed = self.phrase_end[at], self.short.tobytes()
@@ -102,17 +111,15 @@ class Lines:
 def without_runs(text: bytes, matches: list[dict]) -> tuple[bytes, int]:
     """The text without its repeated runs, and the number of words removed.
 
-    Matches found in another text of the same id carry that text's checksum and are left out.
+    Matches found in another text of the same id are left out: this text has another phrase at their line.
     """
-    own = xxhash.xxh32_intdigest(text)
-    matches = [match for match in matches if match["place"] & 0xFFFFFFFF == own]
-    if not matches:
-        return text, 0
     lines = Lines([text])
     size, short = len(lines.short), lines.short.tolist()
     repeated = np.zeros(size, bool)
     for match in matches:
-        first = match["place"] >> 32
+        first = match["line"]
+        if lines.phrase(first) != match["print"]:
+            continue
         end = int(lines.phrase_end[first])
         for known in np.frombuffer(match["before"], "<u4")[::-1].tolist():
             if not first or short[first - 1] != known:
@@ -134,29 +141,24 @@ def without_runs(text: bytes, matches: list[dict]) -> tuple[bytes, int]:
 
 
 def _fingerprint_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(print, id, place, before, after)`` for the chosen phrases of all documents that have an id.
-
-    ``place`` is the line's number, followed by a 32-bit checksum of the text, since texts can share an id.
-    """
+    """``(print, id, line, before, after)`` for the chosen phrases of all documents that have an id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                texts = part.column(1).to_pylist()
-                lines = Lines(texts)
+                lines = Lines(part.column(1).to_pylist())
                 at, phrase = lines.fingerprints()
                 before, after = lines.around(at)
                 own = lines.text[at]
-                checksums = np.array([xxhash.xxh32_intdigest(text) for text in texts], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(phrase.view(np.int64)), part.column(0).take(pa.array(own)),
-                     pa.array((at - lines.start[at] << 32) + checksums[own]), pa.array(before, pa.binary()),
-                     pa.array(after, pa.binary())], ["print", "id", "place", "before", "after"])
+                     pa.array((at - lines.start[at]).astype(np.int32)), pa.array(before, pa.binary()),
+                     pa.array(after, pa.binary())], ["print", "id", "line", "before", "after"])
 
     narrow = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
               .filter("id is not null and text is not null"))
     id_type = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(run, f"print long, id {id_type}, place long, before binary, after binary")
+    return narrow.mapInArrow(run, f"print long, id {id_type}, line int, before binary, after binary")
 
 
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,11 +171,10 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same position. An empty table gives an empty result.
     """
     prints = _fingerprint_rows(docs, id_col, text_col)
-    first = (prints.groupBy("print").agg(F.min(F.struct("id", "place", "before", "after")).alias("first"),
-                                         F.count("*").alias("n")).filter("n > 1").drop("n"))
-    later = (prints.select("print", "id", "place").join(first, "print")
-             .filter("id <> first.id or place <> first.place")
-             .groupBy("id").agg(F.collect_list(F.struct("place", "first.before", "first.after")).alias("matches")))
+    first = prints.groupBy("print").agg(F.min(F.struct("id", "line", "before", "after")).alias("first"))
+    later = (prints.select("print", "id", "line").join(first, "print")
+             .filter("id <> first.id or line <> first.line")
+             .groupBy("id").agg(F.collect_list(F.struct("line", "print", "first.before", "first.after")).alias("matches")))
     rows = (docs.select(other_columns(docs, text_col).alias("others"), F.col(id_col).alias("key"),
                         F.col(text_col).cast("binary").alias("text"))
             .join(later, F.col("key") == F.col("id"), "left").select("others", "text", "matches"))
