@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,17 +13,18 @@ from bookcurve.sources.tables import JOURNEY_KEY, ROUTE_KEY
 MICROS_PER_DAY = 86_400_000_000
 
 
-def known_horizon_seats(tx: DataFrame, journeys: DataFrame) -> DataFrame:
-    """``journeys`` plus ``horizon_seats``: seats of the latest horizon snapshot delivered by ``forecast_day``.
+def known_horizon_counters(tx: DataFrame, journeys: DataFrame, counters: Mapping[str, str]) -> DataFrame:
+    """``journeys`` plus counters of the latest horizon snapshot delivered by ``forecast_day``.
 
+    ``counters`` maps the name of each new column to the counter that it takes.
     Days end at midnight UTC, whatever the session's time zone.
     """
     day_end = (F.unix_date("forecast_day").cast("long") + 1) * MICROS_PER_DAY
     known = (tx.join(journeys.select(*JOURNEY_KEY, "forecast_day"), JOURNEY_KEY)
              .where(F.unix_micros("loaded_at") < day_end))
-    seats = (horizon(current_snapshots(known)).groupBy(*JOURNEY_KEY)
-             .agg(F.max_by("cumsum_seatcount", "doi").alias("horizon_seats")))
-    return journeys.join(seats, JOURNEY_KEY, "left")
+    latest = (horizon(current_snapshots(known)).groupBy(*JOURNEY_KEY)
+              .agg(*[F.max_by(counter, "doi").alias(name) for name, counter in counters.items()]))
+    return journeys.join(latest, JOURNEY_KEY, "left")
 
 
 def pickup_backtest(tx: DataFrame, labels: DataFrame, days: int = FORECAST_HORIZON_DAYS) -> DataFrame:
@@ -38,7 +41,7 @@ def pickup_backtest(tx: DataFrame, labels: DataFrame, days: int = FORECAST_HORIZ
     usable = (seats > 0) & ~F.isnan(seats) & (seats < float("inf"))
     past = (Window.partitionBy(*ROUTE_KEY).orderBy(F.unix_date("doj"))
             .rangeBetween(Window.unboundedPreceding, -days - 1))
-    return (known_horizon_seats(tx, journeys)
+    return (known_horizon_counters(tx, journeys, {"horizon_seats": "cumsum_seatcount"})
             .withColumn("_pickup", F.when(usable, label / seats))
             .withColumn("past_journeys", F.count("_pickup").over(past))
             .withColumn("ratio", F.percentile("_pickup", F.lit(0.5)).over(past))

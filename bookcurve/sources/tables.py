@@ -70,6 +70,14 @@ FORECASTS_SCHEMA = T.StructType([
     T.StructField("final_seatcount", T.LongType()),
 ])
 
+SERVICES_SCHEMA = T.StructType([
+    T.StructField("service_id", T.LongType()),
+    T.StructField("doj", T.DateType()),
+    T.StructField("srcid", T.LongType()),
+    T.StructField("destid", T.LongType()),
+    T.StructField("seats", T.LongType()),
+])
+
 # The snapshot feed as delivered, before validation: dates are still text.
 RAW_FEED_SCHEMA = T.StructType([
     T.StructField("arrival_id", T.LongType()),
@@ -95,6 +103,7 @@ SCHEMAS = {
     "importance": IMPORTANCE_SCHEMA,
     "backtest_predictions": BACKTEST_PREDICTIONS_SCHEMA,
     "forecasts": FORECASTS_SCHEMA,
+    "services": SERVICES_SCHEMA,
     "raw_feed": RAW_FEED_SCHEMA,
 }
 
@@ -151,3 +160,7 @@ def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecasts")
+
+
+def services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "services")

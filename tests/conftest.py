@@ -12,7 +12,8 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-TABLES = ["transactions", "train", "test", "holidays", "importance", "backtest_predictions", "forecasts"]
+TABLES = ["transactions", "train", "test", "holidays", "importance", "backtest_predictions", "forecasts",
+          "services"]
 
 
 def data_root() -> str:
