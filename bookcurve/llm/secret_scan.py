@@ -1,8 +1,8 @@
 """Finding credentials in text, and linking the parts of credentials that stand close together.
 
 Assignments, access identifiers and long hexadecimal strings are reported wherever they stand. Random
-looking keys and service addresses are weak evidence: they are reported only where a part that completes
-them lies within ``SCOPE`` characters of the same text, which an interval join of the parts finds.
+looking keys, service addresses and account names are weak evidence: they are reported only where a part that
+completes them lies within ``SCOPE`` characters of the same text, which an interval join of the parts finds.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ STRONG = [
 WEAK = [
     ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     ("endpoint", r"""https?://[^\s"'<>]+""", 0, 12),
+    ("account", r"""(?i:client_?id|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 1, 3),
 ]
 #: What completes a weak part.
-COMPLETED_BY = {"key": ["access"], "endpoint": ["assign", "access"]}
+COMPLETED_BY = {"key": ["access"], "endpoint": ["assign", "access"], "account": ["assign"]}
 KINDS = [kind for kind, *_ in STRONG + WEAK]
 SPANS = "array<struct<start:int,place:int,end:int>>"
 
@@ -32,22 +33,36 @@ SPANS = "array<struct<start:int,place:int,end:int>>"
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of all matches, left to right and without overlap, in code points.
 
-    The text between the matches and the matches themselves, measured in turn, give the positions.
+    The text between the matches and the matches themselves, measured in turn, give the positions. Appending
+    copies a list, so the matches are taken in blocks of about the square root of their number.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), counted.alias("counted"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def state(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        start = so_far["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("place"), end.alias("end"))
         long = F.length(part["counted"]) >= least
-        return F.struct(end.alias("at"), F.when(long, F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+        return state(end, F.when(long, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]))
+
+    def in_blocks(parts: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+
+        def add_block(so_far: Column, first: Column) -> Column:
+            return F.aggregate(F.slice(parts, first, size), state(so_far["at"], F.array().cast(SPANS)), add,
+                               lambda block: state(block["at"], F.array_append(so_far["spans"], block["spans"])))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), size), state(F.lit(0), F.array().cast(f"array<{SPANS}>")),
+                           add_block, lambda blocks: F.flatten(blocks["spans"]))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, state, add, lambda s: s["spans"])).otherwise(F.array().cast(SPANS))
+    # A lambda's argument is computed once, however often its body reads it.
+    spans = F.get(F.transform(F.array(parts), in_blocks), F.lit(0))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def _listed(spans: Column) -> Column:

@@ -40,3 +40,29 @@ def test_long_secrets_complete_what_follows_them(spark):
             for i, (length, shift, gap) in enumerate(cases)]
     got = sc.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {cases[r.id]: len(r.spans) for r in got} == {case: 2 if case[2] <= 500 else 1 for case in cases}
+
+
+def plain_links(text, scope=sc.SCOPE):
+    """Weak spans of ``text`` that have a completing span at most ``scope`` characters away, each pair compared."""
+    strong = plain_spans(text)
+    weak = [(m.start(), sc.KINDS.index(kind), m.end()) for kind, pattern, group, least in sc.WEAK
+            for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    names = lambda place: sc.COMPLETED_BY[sc.KINDS[place]]
+    return [w for w in weak if any(sc.KINDS[s[1]] in names(w[1]) and s[0] <= w[2] + scope and w[0] <= s[2] + scope
+                                   for s in strong)]
+
+
+def test_linked_spans_equal_all_pairs(spark):
+    rng = random.Random(3)
+    bits = ["https://db.example.org/x ", "client_id=abc ", "token=aB3xaB3xaB3x ", "AKIA" + "Q" * 16 + " ", "Ab1/" * 10 + " ",
+            " " * 170, " " * 330, "words \U0001f600 "]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 60))) for _ in range(80)]
+    got = sc.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: sorted(map(tuple, r.spans)) for r in got} == {
+        i: sorted(plain_spans(t) + plain_links(t)) for i, t in enumerate(texts)}
+
+
+def test_text_with_very_many_matches(spark):
+    text = "https://example.org/a " * 60_000 + "token=aB3xaB3xaB3x"
+    row = sc.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len(row.spans) == 1 + sum(len(text) - 18 - (22 * i + 21) <= sc.SCOPE for i in range(60_000))
