@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,24 +82,39 @@ WHERE loaded_at >= (doi + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC' OR copie
 """
 
 
-def upsert_feed(existing: DataFrame, batch: DataFrame, table_dir: str | None = None) -> DataFrame:
-    """Merge ``batch`` feed rows into ``existing`` (a snapshot table in upsert layout)."""
-    merged = feed.merge_snapshots(existing, batch)
-    if table_dir is not None:
-        path = table_store.commit_version(merged, table_dir)
-        merged = merged.sparkSession.read.parquet(path)
-    return merged
+def read_snapshots(spark: SparkSession, table_dir: str, months: Iterable[str] | None = None) -> DataFrame:
+    """The upserted snapshot table, or only the partitions ``months`` of it (``doj_month=2024-06``)."""
+    newest = table_store.newest_partitions(spark, table_dir)
+    paths = [path for month, path in newest.items() if months is None or month in months]
+    layout = feed.latest_versions(spark.createDataFrame([], tables.TRANSACTIONS_SCHEMA)).schema
+    return spark.read.schema(layout).parquet(*paths) if paths else spark.createDataFrame([], layout)
+
+
+def upsert_feed(batch: DataFrame, table_dir: str) -> None:
+    """Merge feed rows into the snapshot table below ``table_dir``, which may not exist yet.
+
+    The table is kept by journey month. Only the months that the batch touches are read, merged and written, as a
+    new version; all others stay where they are. Applying a batch twice changes nothing, so a job that was
+    stopped can simply run again. Two jobs must not write to one table at the same time.
+    """
+    month = F.coalesce(F.date_format("doj", "yyyy-MM"), F.lit("none"))
+    touched = {f"doj_month={row.m}" for row in batch.select(month.alias("m")).distinct().collect()}
+    if touched:
+        merged = feed.merge_snapshots(read_snapshots(batch.sparkSession, table_dir, touched), batch)
+        table_store.commit_version(merged.withColumn("doj_month", month).hint("rebalance", "doj_month"), table_dir,
+                                   partition_by=["doj_month"])
+        log.info("upserted %d journey months", len(touched))
 
 
 def upsert_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table from rows loaded before the cutoff, then merge every later row into it."""
     tx = tables.transactions(spark, data_dir)
-    cutoff = F.to_timestamp(F.lit(UPSERT_CUTOFF))
-    existing = feed.latest_versions(tx.where(F.col("loaded_at") < cutoff))
-    batch = tx.where(F.col("loaded_at") >= cutoff)
-    merged = upsert_feed(existing, batch, f"{run_folder(spark, 'upsert')}/snapshots")
-    return feed.with_versions(merged).select(*SNAPSHOT_KEY, "cumsum_seatcount", "cumsum_searchcount",
-                                             "loaded_at", "versions")
+    table_dir = f"{run_folder(spark, 'upsert')}/snapshots"
+    early = F.col("loaded_at") < F.to_timestamp(F.lit(UPSERT_CUTOFF))
+    upsert_feed(tx.where(early), table_dir)
+    upsert_feed(tx.where(~early), table_dir)
+    return feed.with_versions(read_snapshots(spark, table_dir)).select(
+        *SNAPSHOT_KEY, "cumsum_seatcount", "cumsum_searchcount", "loaded_at", "versions")
 
 
 UPSERT_SNAPSHOT_CORRECTIONS_SQL = """

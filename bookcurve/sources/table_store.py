@@ -41,6 +41,19 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def newest_partitions(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """For a table whose versions each hold some partitions: the newest finished folder of each ``column=value``.
+
+    The driver lists folders only, as many as there are versions times partition values.
+    """
+    newest = {}
+    for version in finished_versions(spark, table_dir):
+        fs, hpath = _fs(spark, version)
+        newest |= {name: f"{version}/{name}" for status in fs.listStatus(hpath)
+                   if "=" in (name := status.getPath().getName())}
+    return newest
+
+
 def commit_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
                    fmt: str = "parquet", header: bool = True) -> str:
     """Write ``df`` as a new version of the table and return its folder."""

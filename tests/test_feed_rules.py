@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bookcurve.operators import feed
 from bookcurve.plans import feed_jobs
+from bookcurve.sources import table_store
 from bookcurve.sources.tables import TRANSACTIONS_SCHEMA
 
 DOJ = dt.date(2024, 7, 1)
@@ -54,6 +55,24 @@ def test_merge_is_idempotent_and_keeps_latest(spark):
     assert got[DOJ - dt.timedelta(days=18)] == (7.0, 1)
 
 
+def test_upsert_rewrites_only_the_months_of_the_batch(spark):
+    t0 = dt.datetime(2024, 5, 1, 8)
+    other = (dt.date(2024, 8, 1), *_row(20, 8.0, t0, doi=dt.date(2024, 7, 12))[1:])
+    table_dir = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
+    assert feed_jobs.read_snapshots(spark, table_dir).count() == 0
+    feed_jobs.upsert_feed(spark.createDataFrame([_row(20, 3.0, t0), _row(19, 1.0, t0), other], TRANSACTIONS_SCHEMA), table_dir)
+    first = table_store.newest_partitions(spark, table_dir)
+    batch = spark.createDataFrame([_row(20, 5.0, t0 + dt.timedelta(days=40))], TRANSACTIONS_SCHEMA)
+    for _ in range(2):
+        feed_jobs.upsert_feed(batch, table_dir)
+        now = table_store.newest_partitions(spark, table_dir)
+        assert now["doj_month=2024-08"] == first["doj_month=2024-08"] and now["doj_month=2024-07"] != first["doj_month=2024-07"]
+        rows = feed.with_versions(feed_jobs.read_snapshots(spark, table_dir)).collect()
+        assert sorted((r.cumsum_seatcount, r.versions) for r in rows) == [(1.0, 1), (5.0, 2), (8.0, 1)]
+    feed_jobs.upsert_feed(batch.limit(0), table_dir)
+    assert table_store.newest_partitions(spark, table_dir) == now
+
+
 def test_anomaly_flags(spark):
     doi = DOJ - dt.timedelta(days=20)
     rows = [_row(20, 3.0, dt.datetime.combine(doi, dt.time(23, 0))),
