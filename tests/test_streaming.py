@@ -67,3 +67,15 @@ def test_stream_batches_and_restart(spark, small_dir):
     assert_same_rows(resumed, _as_rows(_expected_latest(tx)))
     daily_resumed = daily_source.run(spark, f"{feed_dir}/a/*", out_daily, glob, max_files_per_trigger=1)
     assert_same_rows(daily_resumed, _as_rows(_expected_daily(tx)))
+
+
+def test_daily_totals_keep_the_latest_versions_without_python_workers(spark):
+    day, later = dt.date(2024, 5, 1), dt.date(2024, 7, 1)
+    sent = dt.datetime(2024, 5, 1, 9)
+    correction = sent + dt.timedelta(days=3)
+    rows = [(1, 2, 5.0, sent), (1, 2, 5.0, sent), (1, 2, 3.0, correction), (1, 3, None, sent), (1, 4, 7.0, sent), (2, 4, None, sent)]
+    feed = spark.createDataFrame([(later, day, src, dest, None, None, None, None, seats, None, 61, at) for src, dest, seats, at in rows],
+                                 TRANSACTIONS_SCHEMA)
+    totals = daily_source.daily_totals(feed)
+    assert sorted(tuple(r) for r in totals.collect()) == [(1, day, 3, 10.0, 3), (2, day, 1, 0.0, 1)]
+    assert "Pandas" not in totals._jdf.queryExecution().executedPlan().toString()
