@@ -48,16 +48,14 @@ def anomalies(feed: DataFrame) -> DataFrame:
     repeated: the exact row occurs more than once. superseded: a later version
     of the snapshot exists. dip: seats fell from the previous current snapshot
     of the journey (superseded rows are never dips).
+
+    The feed is dealt by journey once, which suits every step.
     """
-    rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = feed.repartition(*JOURNEY_KEY).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     latest = F.max("loaded_at").over(Window.partitionBy(*SNAPSHOT_KEY))
-    rows = rows.withColumn("superseded", F.col("loaded_at") < latest)
-    curve = Window.partitionBy(*JOURNEY_KEY).orderBy("doi")
-    current = rows.where(~F.col("superseded"))
-    prev = F.lag("cumsum_seatcount").over(curve)
-    current = current.withColumn("dip", F.coalesce(F.col("cumsum_seatcount") < prev, F.lit(False)))
-    older = rows.where(F.col("superseded")).withColumn("dip", F.lit(False))
-    flagged = current.unionByName(older)
+    versions = rows.withColumn("superseded", F.col("loaded_at") < latest).where(F.col("superseded").isNotNull())
+    prev = F.lag("cumsum_seatcount").over(Window.partitionBy(*JOURNEY_KEY, "superseded").orderBy("doi"))
+    flagged = versions.withColumn("dip", ~F.col("superseded") & F.coalesce(F.col("cumsum_seatcount") < prev, F.lit(False)))
     late = F.unix_micros(F.col("loaded_at")) >= (F.unix_date(F.col("doi")) + 1) * F.lit(MICROS_PER_DAY)
     out = flagged.select(*SNAPSHOT_KEY, "loaded_at", late.alias("late"),
                          (F.col("_copies") > 1).alias("repeated"), "superseded", "dip")

@@ -85,3 +85,14 @@ def test_anomaly_flags(spark):
     assert flags[(doi, dt.datetime.combine(doi + dt.timedelta(days=2), dt.time(1, 0)))] == (True, False, False, False)
     assert flags[(doi + dt.timedelta(days=1), dt.datetime.combine(doi + dt.timedelta(days=1), dt.time(0, 0)))] == \
         (False, False, False, True)
+
+
+def test_anomalies_shuffle_the_feed_once(spark):
+    t0 = dt.datetime(2024, 5, 1, 8)
+    rows = [_row(20, 3.0, t0), _row(20, 9.0, t0 + dt.timedelta(days=60)), _row(19, 4.0, t0), _row(19, 4.0, t0)]
+    flags = feed.anomalies(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA))
+    assert flags._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = sorted((r.doi, r.loaded_at, r.repeated, r.superseded, r.dip) for r in flags.collect())
+    first, second = DOJ - dt.timedelta(days=20), DOJ - dt.timedelta(days=19)
+    assert got == [(first, t0, False, True, False), (first, t0 + dt.timedelta(days=60), False, False, False),
+                   (second, t0, True, False, True)]
