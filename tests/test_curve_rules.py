@@ -127,3 +127,11 @@ def test_average_rank_matches_brute_force(spark):
         ranks.setdefault((g, v), set()).add(rk)
     assert ranks == {(1, 0.0): {1.5}, (1, 3.0): {4.0}, (1, None): {None}, (2, 5.0): {1.0}}
     assert len(got) == len(rows)
+
+
+def test_route_frames_read_the_feed_once(spark):
+    rolled = curves.with_route_rolling(horizon(current_snapshots(worked_example(spark)))).select(
+        "doi", "seatcount_rolling_mean_3", "searchcount_rolling_mean_3")
+    rolled.collect()
+    final = rolled._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan ExistingRDD") == 1
