@@ -141,7 +141,8 @@ FROM r
 
 def curve_average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie-averaged ranks of the counters within the curve, the lead time and the route."""
-    return curves.with_curve_ranks(_horizon(spark, data_dir)).select(
+    counters = _horizon(spark, data_dir).select(*SNAPSHOT_OUT, "dbd", curves.SEATS, curves.SEARCHES)
+    return curves.with_curve_ranks(counters).select(
         *SNAPSHOT_OUT, "seatcount_rank_in_route_doj", "searchcount_rank_in_route_doj",
         "seatcount_rank_by_dbd", "searchcount_rank_by_dbd", "seatcount_rank_by_route")
 

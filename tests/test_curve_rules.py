@@ -60,6 +60,15 @@ def test_worked_example_ranks_and_rolling(spark):
     assert mean3[17] == pytest.approx(2 / 3) and mean3[16] == pytest.approx(4 / 3) and mean3[15] == 3.0
 
 
+def test_small_rank_tables_need_no_shuffle_of_the_rows(spark):
+    rows = [_snap(dbd, seats, dbd, srcid=src) for src in (1, 2) for dbd, seats in ((16, 4), (17, 4), (18, None))]
+    ranked = curves.with_curve_ranks(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA))
+    assert "Exchange hashpartitioning" not in ranked._jdf.queryExecution().executedPlan().toString()
+    got = {(r.srcid, r.dbd): (r.seatcount_rank_by_dbd, r.searchcount_rank_by_dbd, r.seatcount_rank_by_route)
+           for r in ranked.collect()}
+    assert got == {(src, dbd): (None, 1.5, None) if dbd == 18 else (1.5, 1.5, 1.5) for src in (1, 2) for dbd in (16, 17, 18)}
+
+
 def test_worked_example_journey_statistics(spark):
     h = horizon(current_snapshots(worked_example(spark)))
     mom = {r.metric: r for r in journeys.journey_moments(h).collect()}["cumsum_seatcount"]
