@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
-from bookcurve.models.neighbours import exact_knn
+from bookcurve.models.neighbours import exact_knn, fit_grid
 
 SCHEMA = "doj date, srcid long, destid long, x double, y double, label double"
 
@@ -50,3 +51,12 @@ def test_fewer_points_than_k(spark):
     qdf = spark.createDataFrame([(d, 9, 9, 0.2, 0.1, 0.0)], SCHEMA).drop("label")
     row = exact_knn(pdf, qdf, ["x", "y"], "label", 32).first()
     assert (row.prediction, row.neighbours) == (6.0, 2)
+
+
+def test_cells_stay_small_where_axes_are_correlated(spark):
+    rng = np.random.default_rng(5)
+    x = rng.gamma(1.0, 3.0, 20_000)
+    y = x + rng.normal(0, 0.01, len(x))
+    points = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "x double, y double")
+    sizes = np.unique(fit_grid(points, ("x", "y"), 25).cells(x, y), return_counts=True)[1]
+    assert len(sizes) > 600 and sizes.max() < 3 * len(x) / 625
